@@ -36,3 +36,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the session's checkpoint folder and continue from the stored rows.
+
+    Used where a small derived table (polygons, cells) carries large
+    expressions that later stages would otherwise re-plan and re-run.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+    return df.checkpoint(eager=True)
