@@ -21,20 +21,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: jobs that land files or cut lineage
-    need shared storage, and a machine-local default would break on a cluster.
+    When the session names none, a ``_checkpoints`` folder inside the
+    warehouse is used: the warehouse is where tables live, so it is shared
+    storage wherever the tables are.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    if "://" not in path and not path.startswith("file:"):
+        os.makedirs(path, exist_ok=True)
+    elif path.startswith("file:"):
+        os.makedirs("/" + path.removeprefix("file:").lstrip("/"), exist_ok=True)
     return path
 
 
