@@ -128,6 +128,34 @@ def polygons_to_cells(
     )
     rows = rows.repartition(partitions) if partitions else rows.repartition(*key_cols, "cell_r")
     w = F.lit(s * G.SQRT3)
+    xy = F.col("xy")
+    if mode == "center":
+        # Scanline: the centres of row r lie on y = 1.5*s*r. Even-odd crossings of that line with
+        # every ring edge, sorted, bound the inside stretches; each stretch holds a run of q.
+        y = F.lit(1.5 * s) * F.col("cell_r")
+        edges = F.flatten(F.transform(xy, lambda ring: F.transform(
+            F.sequence(F.lit(0), F.size(ring) - 2), lambda i: F.struct(ring[i].alias("a"), ring[i + 1].alias("b"))
+        )))
+        hits = F.filter(edges, lambda e: (e["a"]["y"] > y) != (e["b"]["y"] > y))
+        xs = F.array_sort(F.transform(
+            hits,
+            lambda e: (e["b"]["x"] - e["a"]["x"]) * (y - e["a"]["y"]) / (e["b"]["y"] - e["a"]["y"]) + e["a"]["x"],
+        ))
+        spans = rows.select(*key_cols, "cell_r", xs.alias("_xs"))
+        spans = spans.select(
+            *key_cols, "cell_r", "_xs",
+            F.explode(F.sequence(F.lit(0), (F.size("_xs") / 2).cast("int") - 1)).alias("_k"),
+        ).where(F.size("_xs") >= 2)
+        lo = F.ceil(F.col("_xs")[F.col("_k") * 2] / w - F.col("cell_r") / 2)
+        hi = F.floor(F.col("_xs")[F.col("_k") * 2 + 1] / w - F.col("cell_r") / 2)
+        cells = spans.where(hi >= lo).select(
+            *key_cols, F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"))).alias("cell_q"), "cell_r"
+        )
+        first = polys.select(*key_cols, G.cell_of_point(xy[0][0]["x"], xy[0][0]["y"], s).alias("_c"))
+        fallback = first.join(cells.select(*key_cols).distinct(), key_cols, "left_anti").select(
+            *key_cols, F.col("_c.q").alias("cell_q"), F.col("_c.r").alias("cell_r")
+        )
+        return cells.unionByName(fallback).distinct().withColumn("mode", F.lit(mode))
     cand = rows.select(
         *key_cols, "xy", "cell_r",
         F.explode(
@@ -138,34 +166,16 @@ def polygons_to_cells(
         ).alias("cell_q"),
     )
     c = G.cell_center(F.col("cell_q"), F.col("cell_r"), s)
-    xy = F.col("xy")
-    if mode == "center":
-        keep = G.point_in_polygon(xy, c["x"], c["y"])
+    corners = G.cell_corners(F.col("cell_q"), F.col("cell_r"), s)
+    corners_in = F.transform(corners, lambda p: G.point_in_polygon(xy, p["x"], p["y"]))
+    hex_ring = F.concat(corners, F.array(corners[0]))
+    vertex_in_hex = F.exists(F.flatten(xy), lambda p: G.point_in_ring(hex_ring, p["x"], p["y"]))
+    edge_cross = F.exists(xy, lambda ring: G.rings_cross(ring, hex_ring))
+    if mode == "cover":
+        keep = G.point_in_polygon(xy, c["x"], c["y"]) | F.exists(corners_in, lambda b: b) | vertex_in_hex | edge_cross
     else:
-        corners = G.cell_corners(F.col("cell_q"), F.col("cell_r"), s)
-        corners_in = F.transform(corners, lambda p: G.point_in_polygon(xy, p["x"], p["y"]))
-        hex_ring = F.concat(corners, F.array(corners[0]))
-        vertex_in_hex = F.exists(
-            F.flatten(xy), lambda p: G.point_in_ring(hex_ring, p["x"], p["y"])
-        )
-        edge_cross = F.exists(xy, lambda ring: G.rings_cross(ring, hex_ring))
-        if mode == "cover":
-            keep = (
-                G.point_in_polygon(xy, c["x"], c["y"])
-                | F.exists(corners_in, lambda b: b)
-                | vertex_in_hex
-                | edge_cross
-            )
-        else:
-            keep = F.forall(corners_in, lambda b: b) & ~vertex_in_hex & ~edge_cross
-    cells = cand.where(keep).select(*key_cols, "cell_q", "cell_r")
-    if mode == "center":
-        first = polys.select(*key_cols, G.cell_of_point(F.col("xy")[0][0]["x"], F.col("xy")[0][0]["y"], s).alias("_c"))
-        fallback = first.join(cells.select(*key_cols).distinct(), key_cols, "left_anti").select(
-            *key_cols, F.col("_c.q").alias("cell_q"), F.col("_c.r").alias("cell_r")
-        )
-        cells = cells.unionByName(fallback)
-    return cells.withColumn("mode", F.lit(mode))
+        keep = F.forall(corners_in, lambda b: b) & ~vertex_in_hex & ~edge_cross
+    return cand.where(keep).select(*key_cols, "cell_q", "cell_r").withColumn("mode", F.lit(mode))
 
 
 def postcode_cells(

@@ -115,46 +115,59 @@ def idw_temperature(clean: DataFrame, stations: DataFrame, cells: DataFrame, k:
                     resolution: float = G.DEFAULT_CELL_EDGE_M) -> DataFrame:
     """Daily station temperatures interpolated to cells by inverse distance to the k nearest.
 
-    Stations with a value on a day are gathered into one array per day (its
-    size is bounded by the number of stations); each (cell, day) row then
-    ranks that array by planar distance, ties by smaller station_id, and
-    weights the first ``k``. A station at distance 0 gives its own value.
+    The k nearest stations of a cell depend only on which stations report
+    that day, and those sets repeat from day to day. So the choice (and its
+    weights) is made once per (cell, set of reporting stations) by ranking
+    that set by planar distance, ties by smaller station_id; every
+    (cell, day) then joins its chosen stations' values by key and sums them
+    in an ordinary aggregate. A station at distance 0 gives its own value.
     """
     daily = clean.where(F.col("temperature_c").isNotNull()).groupBy("station_id", "market_date").agg(
         F.avg("temperature_c").alias("v")
     )
     p = G.albers(F.col("lon"), F.col("lat"))
     st = stations.select("station_id", p["x"].alias("sx"), p["y"].alias("sy"))
-    per_day = daily.join(st, "station_id").groupBy("market_date").agg(
-        F.collect_list(F.struct("station_id", "sx", "sy", "v")).alias("stations_today")
-    )
+    day_sets = daily.join(st, "station_id").groupBy("market_date").agg(
+        F.array_sort(F.collect_list(F.struct("station_id", "sx", "sy"))).alias("avail")
+    ).withColumn("pattern", F.xxhash64("avail"))
+    patterns = day_sets.select("pattern", "avail").dropDuplicates(["pattern"])
     c = G.cell_center(F.col("cell_q"), F.col("cell_r"), resolution)
-    cell_xy = cells.select("cell_q", "cell_r").distinct().select("cell_q", "cell_r", c["x"].alias("cx"), c["y"].alias("cy"))
-    # Every cell is interpolated on every day with a value: expand cells over the day range, then equi-join.
+    cell_xy = cells.select("cell_q", "cell_r").distinct().select(
+        "cell_q", "cell_r", c["x"].alias("cx"), c["y"].alias("cy")
+    )
     lo, hi = daily.agg(F.min("market_date"), F.max("market_date")).first()
     if lo is None:
         lo = hi = "1970-01-01"
+    # Every cell on every day with a value: expand cells over the day range, then equi-join the days.
     cell_days = cell_xy.select(
         "cell_q", "cell_r", "cx", "cy", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("market_date")
-    )
-    j = cell_days.join(per_day, "market_date")
+    ).join(day_sets.select("market_date", "pattern"), "market_date")
+    cell_patterns = cell_days.select("cell_q", "cell_r", "cx", "cy", "pattern").distinct().join(patterns, "pattern")
     ranked = F.slice(
-        F.array_sort(
-            F.transform(
-                F.col("stations_today"),
-                lambda s: F.struct(
-                    ((s["sx"] - F.col("cx")) * (s["sx"] - F.col("cx")) + (s["sy"] - F.col("cy")) * (s["sy"] - F.col("cy"))).alias("d2"),
-                    s["station_id"].alias("station_id"), s["v"].alias("v"),
-                ),
-            )
-        ),
+        F.array_sort(F.transform(
+            F.col("avail"),
+            lambda s: F.struct(
+                ((s["sx"] - F.col("cx")) * (s["sx"] - F.col("cx")) + (s["sy"] - F.col("cy")) * (s["sy"] - F.col("cy"))).alias("d2"),
+                s["station_id"].alias("station_id"),
+            ),
+        )),
         1, k,
     )
-    half = power / 2.0
     exact = F.filter(ranked, lambda s: s["d2"] == 0)
-    num = F.aggregate(ranked, F.lit(0.0), lambda a, s: a + s["v"] / F.pow(s["d2"], F.lit(half)))
-    den = F.aggregate(ranked, F.lit(0.0), lambda a, s: a + F.lit(1.0) / F.pow(s["d2"], F.lit(half)))
-    temp = F.when(F.size(exact) > 0, exact[0]["v"]).otherwise(num / den)
-    return j.select(
-        "cell_q", "cell_r", "market_date", temp.alias("temperature_c"), F.size(ranked).cast("int").alias("stations")
+    half = power / 2.0
+    weighted = F.when(
+        F.size(exact) > 0, F.array(F.struct(exact[0]["station_id"].alias("station_id"), F.lit(1.0).alias("w")))
+    ).otherwise(F.transform(ranked, lambda s: F.struct(
+        s["station_id"].alias("station_id"), (F.lit(1.0) / F.pow(s["d2"], F.lit(half))).alias("w")
+    )))
+    choice = cell_patterns.select(
+        "cell_q", "cell_r", "pattern", F.size(ranked).cast("int").alias("stations"),
+        F.explode(weighted).alias("_s"),
+    ).select("cell_q", "cell_r", "pattern", "stations", F.col("_s.station_id").alias("station_id"), F.col("_s.w").alias("w"))
+    j = cell_days.select("cell_q", "cell_r", "market_date", "pattern").join(
+        choice, ["cell_q", "cell_r", "pattern"]
+    ).join(daily, ["station_id", "market_date"])
+    return j.groupBy("cell_q", "cell_r", "market_date").agg(
+        (F.sum(F.col("w") * F.col("v")) / F.sum("w")).alias("temperature_c"),
+        F.max("stations").alias("stations"),
     )
