@@ -37,6 +37,16 @@ RUN_LOG_COMMENTS = {
 }
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage folder of a layered table: ``{warehouse}/{schema}.db/{table}``.
+
+    Tables are created at explicit locations, so a catalog that starts empty
+    (a new session) re-registers the stored data instead of refusing it.
+    """
+    schema, table = name.split(".", 1)
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{schema}.db/{table}"
+
+
 def ensure_tables(spark: SparkSession, fmt: str = "parquet") -> DataFrame:
     """Create the layer schemas and the run log if absent; returns the schema listing."""
     for layer in LAYERS:
@@ -44,7 +54,8 @@ def ensure_tables(spark: SparkSession, fmt: str = "parquet") -> DataFrame:
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {RUN_LOG} (
               notebook_name STRING, start_time TIMESTAMP, end_time TIMESTAMP,
-              rows_in BIGINT, rows_out BIGINT, status STRING) USING {fmt}"""
+              rows_in BIGINT, rows_out BIGINT, status STRING) USING {fmt}
+            LOCATION '{table_location(spark, RUN_LOG)}'"""
     )
     return spark.sql("SHOW SCHEMAS").where(F.col("namespace").isin(*LAYERS))
 
@@ -90,7 +101,7 @@ def comment_listing(spark: SparkSession, tables: list[str]) -> DataFrame:
 
 def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Replace a whole table (meant for backfills and full rebuilds)."""
-    w = df.write.mode("overwrite").format(fmt)
+    w = df.write.mode("overwrite").format(fmt).option("path", table_location(df.sparkSession, name))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)

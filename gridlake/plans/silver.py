@@ -63,7 +63,7 @@ def _log_expectations(spark: SparkSession, report: DataFrame, run_at: dt.datetim
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {EXPECTATION_LOG} (
               run_at TIMESTAMP, table_name STRING, rule STRING, rows BIGINT, violations BIGINT, action STRING)
-            USING parquet"""
+            USING parquet LOCATION '{catalog.table_location(spark, EXPECTATION_LOG)}'"""
     )
     report.select(F.lit(run_at).cast("timestamp").alias("run_at"), "*").write.mode("append").insertInto(EXPECTATION_LOG)
 
