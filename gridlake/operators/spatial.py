@@ -24,39 +24,122 @@ REGION_TILE_M = 50_000.0
 
 # --- validity and area ---------------------------------------------------------------------
 
+def _edges(staged: DataFrame) -> DataFrame:
+    """One row per ring edge: (_gid, ring, i, m = edges in ring, x1, y1, x2, y2)."""
+    rings = staged.select("_gid", F.posexplode("rings").alias("ring", "_r"))
+    e = rings.select(
+        "_gid", "ring", (F.size("_r") - 1).alias("m"),
+        F.posexplode(F.arrays_zip(F.slice("_r", 1, F.size("_r") - 1), F.slice("_r", 2, F.size("_r") - 1))).alias("i", "_e"),
+    )
+    return e.select(
+        "_gid", "ring", "m", "i",
+        F.col("_e.0.x").alias("x1"), F.col("_e.0.y").alias("y1"), F.col("_e.1.x").alias("x2"), F.col("_e.1.y").alias("y2"),
+    )
+
+
+class _Seg:
+    """Endpoints of an edge row under a join alias, as columns."""
+
+    def __init__(self, alias: str):
+        self.alias = alias
+
+    def __getitem__(self, field: str) -> Column:
+        return F.col(f"{self.alias}.{field}")
+
+
+def _touch(a, b):
+    """Closed segments share a point (orientation tests, collinear overlap included)."""
+    def o(px, py, qx, qy, rx, ry):
+        return F.signum((qx - px) * (ry - py) - (qy - py) * (rx - px))
+
+    o1 = o(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])
+    o2 = o(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"])
+    o3 = o(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"])
+    o4 = o(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"])
+
+    def within(s, px, py):
+        return (
+            (px >= F.least(s["x1"], s["x2"])) & (px <= F.greatest(s["x1"], s["x2"]))
+            & (py >= F.least(s["y1"], s["y2"])) & (py <= F.greatest(s["y1"], s["y2"]))
+        )
+
+    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
+    return proper | ((o1 == 0) & within(a, b["x1"], b["y1"])) | ((o2 == 0) & within(a, b["x2"], b["y2"])) | (
+        (o3 == 0) & within(b, a["x1"], a["y1"])) | ((o4 == 0) & within(b, a["x2"], a["y2"]))
+
+
+def _cross(a, b):
+    def o(px, py, qx, qy, rx, ry):
+        return F.signum((qx - px) * (ry - py) - (qy - py) * (rx - px))
+
+    return (o(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"]) * o(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"]) < 0) & (
+        o(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"]) * o(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"]) < 0)
+
+
+def self_intersecting(staged: DataFrame, edges_per_band: int = 8) -> DataFrame:
+    """``_gid`` of polygons where two non-neighbouring edges of a ring touch, or two rings cross.
+
+    Edges are bucketed into horizontal bands of their polygon (about
+    ``edges_per_band`` edges high) and every band an edge spans gets a copy;
+    only edges sharing a band are compared, in an equi-join. Exact: two
+    segments that share a point share the band holding that point's y.
+    """
+    e = _edges(staged)
+    span = e.groupBy("_gid").agg(
+        F.min(F.least("y1", "y2")).alias("_y0"), F.max(F.greatest("y1", "y2")).alias("_y1"), F.count(F.lit(1)).alias("_n")
+    )
+    e = e.join(span, "_gid")
+    nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(edges_per_band)))
+    h = F.greatest((F.col("_y1") - F.col("_y0")) / nb, F.lit(1e-300))
+    def band_of(y):
+        return F.least(F.floor((y - F.col("_y0")) / h), nb - 1).cast("bigint")
+
+    banded = e.select(
+        "_gid", "ring", "m", "i", "x1", "y1", "x2", "y2",
+        F.explode(F.sequence(band_of(F.least("y1", "y2")), band_of(F.greatest("y1", "y2")))).alias("band"),
+    )
+    a = banded.alias("a")
+    b = banded.alias("b")
+    same_ring = (
+        (F.col("a.ring") == F.col("b.ring")) & (F.col("b.i") >= F.col("a.i") + 2)
+        & ~((F.col("a.i") == 0) & (F.col("b.i") == F.col("a.m") - 1))
+        & _touch(_Seg("a"), _Seg("b"))
+    )
+    two_rings = (F.col("a.ring") < F.col("b.ring")) & _cross(_Seg("a"), _Seg("b"))
+    pairs = a.join(b, (F.col("a._gid") == F.col("b._gid")) & (F.col("a.band") == F.col("b.band"))).where(same_ring | two_rings)
+    return pairs.select(F.col("a._gid").alias("_gid")).distinct()
+
+
 def polygon_rings(df: DataFrame, geom_col: str = "geometry") -> DataFrame:
     """Adds ``rings`` (lon/lat, consecutive repeats merged) and ``reason`` (null when valid).
 
-    Parsing is staged in its own projection so every check refers to the parsed
-    column instead of re-parsing the text.
+    Parsing and the per-ring checks run as column expressions on a stored copy
+    of the (small) polygon table; the self-intersection test is a banded
+    self-join of edges, joined back by a row id.
     """
     g = F.col(geom_col)
-    staged = df.withColumn("_raw", G.wkt_rings(g)).withColumn("rings", G.dedupe_consecutive(F.col("_raw")))
+    staged = df.withColumn("_gid", F.monotonically_increasing_id()).withColumn("_raw", G.wkt_rings(g)).withColumn(
+        "rings", G.dedupe_consecutive(F.col("_raw"))
+    )
     rings = F.col("rings")
     open_ring = F.exists(
         rings, lambda r: (r[0]["x"] != r[F.size(r) - 1]["x"]) | (r[0]["y"] != r[F.size(r) - 1]["y"])
     )
     few = F.exists(rings, lambda r: F.size(r) < 4)
     zero = F.exists(rings, lambda r: F.abs(G.ring_signed_area2(r)) <= F.lit(1e-12))
-    self_x = F.exists(rings, lambda r: G.ring_self_intersects(r))
-    n = F.size(rings)
-    cross = F.exists(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.exists(
-            F.sequence(i + 1, F.greatest(n - 1, i + 1)),
-            lambda j: F.when(j > n - 1, F.lit(False)).otherwise(G.rings_cross(rings[i], rings[j])),
-        ),
-    )
-    reason = (
+    early = (
         F.when(g.isNull(), "null")
         .when(G.wkt_is_empty(g), "empty")
         .when(F.col("_raw").isNull(), "unparseable")
         .when(open_ring, "open_ring")
         .when(few, "too_few_points")
         .when(zero, "zero_area")
-        .when(self_x | cross, "self_intersection")
     )
-    return staged.withColumn("reason", reason).drop("_raw")
+    staged = cut_lineage(staged.withColumn("_early", early).drop("_raw"))
+    bad = self_intersecting(staged.where(F.col("_early").isNull())).withColumn("_si", F.lit(True))
+    out = staged.join(bad, "_gid", "left")
+    reason = F.coalesce(F.col("_early"), F.when(F.col("_si"), F.lit("self_intersection")))
+    return out.withColumn("reason", reason).drop("_early", "_si", "_gid")
 
 
 def polygon_validity(areas: DataFrame) -> DataFrame:

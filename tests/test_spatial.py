@@ -125,3 +125,22 @@ def test_rollup_levels_keep_the_total(spark, folder):
     totals = {r.level: r.s for r in out.groupBy("level").agg(F.sum("capacity_kw").alias("s")).collect()}
     assert set(totals) == {0, 1, 2, 3}
     assert all(v == pytest.approx(totals[0], rel=1e-9) for v in totals.values())
+
+
+def test_banded_self_intersection_equals_all_pairs_check(spark, folder):
+    areas = read_table(spark, folder, "postcode_areas")
+    got = {(r.postcode, r.edition): r.reason for r in spatial.polygon_validity(areas).collect()}
+    rings = spatial.polygon_rings(areas)
+    n = F.size("rings")
+    pairwise = F.exists("rings", lambda r: G.ring_self_intersects(r)) | F.exists(
+        F.sequence(F.lit(0), n - 1),
+        lambda i: F.exists(F.sequence(i + 1, F.greatest(n - 1, i + 1)),
+                           lambda j: F.when(j > n - 1, F.lit(False)).otherwise(G.rings_cross(F.col("rings")[i], F.col("rings")[j]))),
+    )
+    slow = rings.select("postcode", "edition", "reason", pairwise.alias("si")).collect()
+    checked = 0
+    for r in slow:
+        if r.reason in (None, "self_intersection"):
+            assert (got[(r.postcode, r.edition)] == "self_intersection") == bool(r.si)
+            checked += 1
+    assert checked > 0
