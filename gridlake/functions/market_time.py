@@ -20,8 +20,6 @@ ISO_INTERVAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})
 _HAS_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 _ISO_WITH_ZONE = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
-_MICROS_PER_DAY = 86_400_000_000
-
 
 def parse_interval(text: Column | str) -> Column:
     """Instant (TIMESTAMP) named by interval text, or null when it is bad.
@@ -35,13 +33,14 @@ def parse_interval(text: Column | str) -> Column:
 
 
 def market_time(instant: Column | str) -> Column:
-    """Wall-clock market time (TIMESTAMP_NTZ) of an instant."""
+    """Wall-clock market time (TIMESTAMP_NTZ) of an instant.
+
+    Adds the instant's microseconds since the epoch, shifted by the market
+    offset, to the naive epoch; naive arithmetic involves no time zone.
+    """
     c = F.col(instant) if isinstance(instant, str) else instant
     micros = F.unix_micros(c) + F.lit(MARKET_OFFSET_SECONDS * 1_000_000)
-    days = F.floor(micros / F.lit(_MICROS_PER_DAY))
-    day_start = F.date_from_unix_date(days.cast("int")).cast("timestamp_ntz")
-    secs = ((micros - days * F.lit(_MICROS_PER_DAY)) / F.lit(1_000_000)).cast("decimal(18,6)")
-    return day_start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def market_instant(market: Column | str) -> Column:
