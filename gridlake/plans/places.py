@@ -113,4 +113,30 @@ def idw_temperature(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+
+
+
+def _forecast_inputs(spark, folder):
+    from gridlake.operators import forecast
+
+    temp = forecast.market_temperature(station_weather_clean(spark, folder))
+    cap = forecast.market_capacity(postcode_capacity(spark, folder))
+    return series.latest_demand_rows(spark, folder), temp, cap
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day hourly demand forecast per region with the forecast daytime minimum."""
+    from gridlake.operators import forecast
+
+    ld, temp, cap = _forecast_inputs(spark, folder)
+    model = forecast.fit(forecast.feature_rows(ld, temp, cap))
+    return forecast.forecast_next_day(model, forecast.next_day_inputs(ld, temp, cap))
+
+
+def demand_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the forecast model against next-day persistence."""
+    from gridlake.operators import forecast
+
+    ld, temp, cap = _forecast_inputs(spark, folder)
+    return forecast.backtest(forecast.feature_rows(ld, temp, cap))
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession"}]
