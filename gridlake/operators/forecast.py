@@ -1,7 +1,8 @@
 """Next-day hourly demand forecast per region, and its daytime minimum.
 
 A linear model (Spark ML, trained on the executors) predicts hourly
-operational demand from the same hour one day and one week earlier, the
+operational demand as a ratio to the same hour one day earlier, so one model
+serves regions of any size. Its inputs are the week-ago ratio, the
 market-wide temperature at that hour, installed rooftop capacity, and the
 hour of day, day of week and region. Lags are equi-joins on the shifted
 instant, so no window runs over the hourly fact rows. For the day after the
@@ -22,7 +23,7 @@ from gridlake.functions.market_time import market_time
 HOUR_US = 3_600_000_000
 FEATURES = ["lag24", "lag168", "temperature_c", "capacity_mw"]
 # Inputs that may be missing (gaps, stations not reporting); filled with their training mean.
-IMPUTED = ["lag168", "temperature_c", "capacity_mw"]
+IMPUTED = ["week_ratio", "temperature_c", "capacity_mw"]
 FULL_DAY_HOURS = 20
 
 
@@ -55,9 +56,18 @@ def feature_rows(latest_d: DataFrame, temperature: DataFrame, capacity_mw: DataF
         _shift(d, 168, "lag168"), ["network_region", "interval_start"], "left"
     ).join(temperature.withColumnRenamed("observed_at", "interval_start"), "interval_start", "left")
     f = f.withColumn("month", F.trunc("market_date", "month")).join(capacity_mw, "month", "left")
-    return f.withColumn("dow", F.dayofweek("market_date").cast("double")).withColumn(
+    return _with_ratios(f.withColumn("dow", F.dayofweek("market_date").cast("double")).withColumn(
         "hour", F.col("market_hour").cast("double")
-    )
+    ))
+
+
+def _with_ratios(df: DataFrame) -> DataFrame:
+    """Scale-free inputs and label: readings relative to the previous day's reading."""
+    base = F.when(F.col("lag24") > 0, F.col("lag24"))
+    out = df.withColumn("week_ratio", F.col("lag168") / base)
+    if "demand_mw" in df.columns:
+        out = out.withColumn("ratio", F.col("demand_mw") / base)
+    return out
 
 
 def _pipeline() -> Pipeline:
@@ -67,20 +77,24 @@ def _pipeline() -> Pipeline:
                         handleInvalid="keep")
     asm = VectorAssembler(inputCols=["lag24", *[f"{c}_in" for c in IMPUTED], "_region_v", "_hour_v", "_dow_v"],
                           outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol="demand_mw", regParam=0.01, elasticNetParam=0.0)
+    lr = LinearRegression(featuresCol="features", labelCol="ratio", regParam=0.001, elasticNetParam=0.0)
     return Pipeline(stages=[imp, idx, enc, asm, lr])
 
 
 def _complete(df: DataFrame) -> DataFrame:
     """Rows the model can score: the previous day's reading is required, others are imputed."""
-    return df.where(F.col("lag24").isNotNull()).select(
+    return df.where(F.col("lag24") > 0).select(
         "*", *[F.col(c).cast("double").alias(f"_{c}") for c in IMPUTED]
     ).drop(*IMPUTED).select("*", *[F.col(f"_{c}").alias(c) for c in IMPUTED]).drop(*[f"_{c}" for c in IMPUTED])
 
 
 def fit(features: DataFrame):
     """Fit the model on every complete feature row."""
-    return _pipeline().fit(_complete(features))
+    return _pipeline().fit(_complete(features).where(F.col("ratio").isNotNull()))
+
+
+def _predict(model, rows: DataFrame) -> DataFrame:
+    return model.transform(_complete(rows)).withColumn("prediction", F.col("prediction") * F.col("lag24"))
 
 
 def next_day_inputs(latest_d: DataFrame, temperature: DataFrame, capacity_mw: DataFrame) -> DataFrame:
@@ -103,14 +117,14 @@ def next_day_inputs(latest_d: DataFrame, temperature: DataFrame, capacity_mw: Da
     t = t.withColumn("market_date", F.to_date(mt)).withColumn("market_hour", F.hour(mt).cast("int"))
     # Capacity of the target month, as in training.
     t = t.withColumn("month", F.trunc("market_date", "month")).join(capacity_mw, "month", "left")
-    return t.withColumn("dow", F.dayofweek("market_date").cast("double")).withColumn(
-        "hour", F.col("market_hour").cast("double"))
+    return _with_ratios(t.withColumn("dow", F.dayofweek("market_date").cast("double")).withColumn(
+        "hour", F.col("market_hour").cast("double")))
 
 
 def forecast_next_day(model, inputs: DataFrame, day_hours: tuple[int, int] = (10, 15)) -> DataFrame:
     """Hourly forecasts with each region's forecast daytime minimum and its hour."""
     lo, hi = day_hours
-    pred = model.transform(_complete(inputs)).select(
+    pred = _predict(model, inputs).select(
         "network_region", "market_date", "market_hour", "interval_start", F.col("prediction").alias("forecast_demand_mw")
     )
     day = pred.where(F.col("market_hour").between(lo, hi)).groupBy("network_region", "market_date").agg(
@@ -127,9 +141,9 @@ def backtest(features: DataFrame, holdout_days: int = 7) -> DataFrame:
     last = features.agg(F.max("market_date")).first()[0]
     cut = F.date_sub(F.lit(last), holdout_days - 1)
     train = features.where(F.col("market_date") < cut)
-    test = _complete(features.where(F.col("market_date") >= cut))
+    test = features.where((F.col("market_date") >= cut) & F.col("demand_mw").isNotNull())
     model = fit(train)
-    scored = model.transform(test)
+    scored = _predict(model, test)
     return scored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(F.col("prediction") - F.col("demand_mw"))).alias("model_mae"),
