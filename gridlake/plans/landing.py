@@ -82,14 +82,19 @@ def run_backfill(
     fetch: Fetch,
     landing_root: str,
     listing_root: str = planning.LANDING_BACKFILL_ROOT,
+    manifest: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Plan, prune, fetch and land one backfill request.
 
     ``listing`` holds the landed paths (``path``) under ``listing_root``; files
-    are physically written at ``landing_root`` + that path. Returns the
-    one-row summary (total_chunks, skipped, fetched, total_rows) and the new
-    listing rows (``path``) of files landed by this run.
+    are physically written at ``landing_root`` + that path. With ``manifest``
+    (a Parquet folder), paths recorded by earlier runs count as landed too, and
+    this run's paths are appended once both files of each chunk are written.
+    Returns the one-row summary (total_chunks, skipped, fetched, total_rows)
+    and the new listing rows (``path``) of files landed by this run.
     """
+    if manifest is not None and _readable(spark, manifest):
+        listing = listing.select("path").unionByName(spark.read.parquet(manifest).select("path"))
     chunks = planning.chunk_ranges(request)
     marked = planning.mark_landed(chunks, listing, listing_root)
     pending = marked.where(~(F.col("power_listed") & F.col("demand_listed")))
@@ -113,7 +118,11 @@ def run_backfill(
         wd = _land(demand.select("chunk_id", *DEMAND_COLUMNS), targets, "_dp", DEMAND_COLUMNS).collect()
         rows_landed = sum(r["rows"] for r in wp) + sum(r["rows"] for r in wd)
         # Both files of every pending chunk now exist: record them.
-        new_paths = targets.select(F.explode(F.array("_pp_rel", "_dp_rel")).alias("path"))
+        new_paths = spark.createDataFrame(
+            targets.select(F.explode(F.array("_pp_rel", "_dp_rel")).alias("path")).collect(), "path string"
+        )
+        if manifest is not None:
+            new_paths.write.mode("append").parquet(manifest)
     pending.unpersist()
     summary = spark.createDataFrame(
         [(total, total - n_pending, n_pending, rows_landed)],
@@ -122,6 +131,14 @@ def run_backfill(
     return summary, new_paths
 
 
+def _readable(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def snapshot_window(run_time: dt.datetime, days: int = 7) -> tuple[dt.datetime, dt.datetime]:
     """Trailing window of whole market hours ending at ``run_time`` (naive market time)."""
     end = run_time.replace(minute=0, second=0, microsecond=0)

@@ -8,6 +8,7 @@ and :mod:`~gridlake.operators.weather`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.operators import capacity, demand, spatial, weather
 from gridlake.plans import series
@@ -18,8 +19,21 @@ def _t(spark, folder, name):
     return read_table(spark, folder, name)
 
 
+GEOMETRY_REJECTS = "silver.postcode_geometry_rejects"
+
+
 def polygon_validity(spark: SparkSession, folder: str) -> DataFrame:
-    return spatial.polygon_validity(_t(spark, folder, "postcode_areas"))
+    """Validity of every outline; invalid rows are written to the rejected-geometry table."""
+    from gridlake.plans import catalog
+    from gridlake.sources.tables import cut_lineage
+
+    areas = _t(spark, folder, "postcode_areas")
+    checked = cut_lineage(spatial.polygon_rings(areas).drop("rings"))
+    catalog.publish(
+        checked.where(F.col("reason").isNotNull()), GEOMETRY_REJECTS,
+        {None: "Postal-area outlines that failed validation, unchanged, with the first reason found."},
+    )
+    return checked.select("postcode", "edition", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def polygon_area(spark: SparkSession, folder: str) -> DataFrame:

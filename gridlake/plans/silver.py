@@ -111,6 +111,22 @@ def build_silver_demand(spark: SparkSession, bronze: DataFrame) -> DataFrame:
     )
 
 
+def clean_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed power rows; rows with bad keys are written, unchanged, to the power quarantine table."""
+    bronze = read_table(spark, folder, "fueltech_power")
+    catalog.publish(clean.power_quarantine(bronze), POWER_QUARANTINE,
+                    {None: "Rows of fueltech_power set aside by cleaning, with the reason."})
+    return clean.clean_power(bronze)
+
+
+def clean_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed demand rows; rows with bad keys are written, unchanged, to the demand quarantine table."""
+    bronze = read_table(spark, folder, "region_demand")
+    catalog.publish(clean.demand_quarantine(bronze), DEMAND_QUARANTINE,
+                    {None: "Rows of region_demand set aside by cleaning, with the reason."})
+    return clean.clean_demand(bronze)
+
+
 def silver_power_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_silver_power(spark, read_table(spark, folder, "fueltech_power"))
 

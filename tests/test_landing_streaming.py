@@ -112,3 +112,15 @@ def test_stream_append_is_exactly_once_across_restarts(spark):
     df.where("line_no >= 5").write.parquet(f"{src}/part2")  # overlaps the first batch
     assert streaming.stream_bronze_append(spark, stream(), target, ck).count() == 30
     assert streaming.stream_bronze_append(spark, stream(), target, ck).count() == 30
+
+
+def test_backfill_manifest_lets_a_restart_skip_landed_chunks(spark):
+    root = fresh("backfill-manifest")
+    req = spark.createDataFrame([(1, "NEM", dt.datetime(2015, 1, 1), dt.datetime(2015, 3, 15), 32)],
+                                "request_id bigint, network_code string, range_start timestamp_ntz, range_end timestamp_ntz, max_days int")
+    empty = spark.createDataFrame([], "path string")
+    manifest = f"{root}/_manifest"
+    s1, _ = landing.run_backfill(spark, req, empty, _fake_fetch(spark), root, manifest=manifest)
+    assert s1.first().fetched == 3
+    s2, _ = landing.run_backfill(spark, req, empty, _fake_fetch(spark), root, manifest=manifest)
+    assert (s2.first().skipped, s2.first().fetched) == (3, 0)
