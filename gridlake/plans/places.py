@@ -56,27 +56,36 @@ def capacity_per_dwelling(spark: SparkSession, folder: str) -> DataFrame:
     return capacity.capacity_per_dwelling(postcode_capacity(spark, folder), _t(spark, folder, "dwelling_blocks"))
 
 
-def _weights(spark, folder):
-    cells = spatial.postcode_cells(_t(spark, folder, "postcode_areas"))
+def _cells(spark, folder):
+    return spatial.postcode_cells(_t(spark, folder, "postcode_areas"))
+
+
+def _weights(spark, folder, cells=None):
+    cells = cells if cells is not None else _cells(spark, folder)
     return spatial.cell_weights(cells, _t(spark, folder, "dwelling_blocks"))
 
 
-def areal_interpolate(spark: SparkSession, folder: str) -> DataFrame:
+def _interpolated(spark, folder, cells):
     totals = capacity.solar_totals(postcode_capacity(spark, folder))
-    return spatial.areal_interpolate(totals, _weights(spark, folder))
+    return spatial.areal_interpolate(totals, _weights(spark, folder, cells))
+
+
+def areal_interpolate(spark: SparkSession, folder: str) -> DataFrame:
+    return _interpolated(spark, folder, _cells(spark, folder))
 
 
-def _cell_regions(spark, folder):
-    cells = spatial.postcode_cells(_t(spark, folder, "postcode_areas"))
+def _cell_regions(spark, folder, cells):
     return spatial.cell_regions(cells, _t(spark, folder, "region_areas"))
 
 
 def allocate_to_regions(spark: SparkSession, folder: str) -> DataFrame:
-    return spatial.allocate_to_regions(areal_interpolate(spark, folder), _cell_regions(spark, folder))
+    cells = _cells(spark, folder)
+    return spatial.allocate_to_regions(_interpolated(spark, folder, cells), _cell_regions(spark, folder, cells))
 
 
 def postcode_region_share(spark: SparkSession, folder: str) -> DataFrame:
-    return spatial.postcode_region_share(areal_interpolate(spark, folder), _cell_regions(spark, folder))
+    cells = _cells(spark, folder)
+    return spatial.postcode_region_share(_interpolated(spark, folder, cells), _cell_regions(spark, folder, cells))
 
 
 def rollup_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +97,9 @@ def compact_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_capacity_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    cells = _cells(spark, folder)
     return capacity.region_capacity_monthly(
-        postcode_capacity(spark, folder), _weights(spark, folder), _cell_regions(spark, folder)
+        postcode_capacity(spark, folder), _weights(spark, folder, cells), _cell_regions(spark, folder, cells)
     )
 
 
