@@ -144,3 +144,28 @@ def test_banded_self_intersection_equals_all_pairs_check(spark, folder):
             assert (got[(r.postcode, r.edition)] == "self_intersection") == bool(r.si)
             checked += 1
     assert checked > 0
+
+
+def test_allocation_laws(spark, folder):
+    from gridlake.plans import places
+
+    alloc = places.allocate_to_regions(spark, folder)
+    inter = places.areal_interpolate(spark, folder)
+    total = inter.agg(F.sum("capacity_kw")).first()[0]
+    assert alloc.agg(F.sum("capacity_kw")).first()[0] == pytest.approx(total, rel=1e-9)
+    monthly = places.region_capacity_monthly(spark, folder)
+    last = monthly.agg(F.max("month")).first()[0]
+    at_last = {r.network_region: r.capacity_kw for r in monthly.where(F.col("month") == last).collect()}
+    final = {r.network_region: r.capacity_kw for r in alloc.collect()}
+    assert set(at_last) == set(final)
+    assert all(at_last[k] == pytest.approx(final[k], rel=1e-9, abs=1e-6) for k in final)
+    shares = places.postcode_region_share(spark, folder).groupBy("postcode").agg(F.sum("share").alias("s"))
+    assert all(r.s is None or r.s == pytest.approx(1.0, rel=1e-9) for r in shares.collect())
+
+
+def test_compacted_sets_hold_no_complete_sibling_group(spark, folder):
+    cells = spatial.postcode_cells(read_table(spark, folder, "postcode_areas"))
+    comp = spatial.compact_cells(cells)
+    p = G.parent_cell(F.col("cell_q"), F.col("cell_r"))
+    groups = comp.groupBy("postcode", "level", p["q"].alias("pq"), p["r"].alias("pr")).count()
+    assert groups.where(F.col("count") >= 7).count() == 0
