@@ -169,3 +169,16 @@ def test_compacted_sets_hold_no_complete_sibling_group(spark, folder):
     p = G.parent_cell(F.col("cell_q"), F.col("cell_r"))
     groups = comp.groupBy("postcode", "level", p["q"].alias("pq"), p["r"].alias("pr")).count()
     assert groups.where(F.col("count") >= 7).count() == 0
+
+
+def test_contain_within_center_within_cover(spark, folder):
+    areas = read_table(spark, folder, "postcode_areas")
+    polys = spatial.valid_polygons(areas.where(F.col("edition") == "2021")).select("postcode", "xy")
+
+    def cells(mode):
+        return {(r.postcode, r.cell_q, r.cell_r) for r in spatial.polygons_to_cells(polys, ["postcode"], mode=mode).collect()}
+
+    centre, cover, contain = cells("center"), cells("cover"), cells("contain")
+    assert contain <= cover and contain
+    # Centre cells of polygons holding a centre lie in the cover; the first-vertex fallback cell does too.
+    assert centre <= cover
