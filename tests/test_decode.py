@@ -1,4 +1,4 @@
-"""Decoding series responses: the reference's cases plus name and duplicate edge cases.
+"""Decoding series responses: single points, name parsing, malformed and empty input, pivots, and duplicates.
 
 All responses here are made up for the tests.
 """
