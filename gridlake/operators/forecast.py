@@ -83,9 +83,7 @@ def _pipeline() -> Pipeline:
 
 def _complete(df: DataFrame) -> DataFrame:
     """Rows the model can score: the previous day's reading is required, others are imputed."""
-    return df.where(F.col("lag24") > 0).select(
-        "*", *[F.col(c).cast("double").alias(f"_{c}") for c in IMPUTED]
-    ).drop(*IMPUTED).select("*", *[F.col(f"_{c}").alias(c) for c in IMPUTED]).drop(*[f"_{c}" for c in IMPUTED])
+    return df.where(F.col("lag24") > 0).withColumns({c: F.col(c).cast("double") for c in IMPUTED})
 
 
 def fit(features: DataFrame):

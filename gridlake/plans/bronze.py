@@ -46,7 +46,7 @@ def check_headers(spark: SparkSession, path_glob: str, dataset: str) -> None:
     """Raise unless every non-empty file matching ``path_glob`` has the declared header."""
     files = spark.read.format("binaryFile").load(path_glob).select("path")
     expected = ",".join(landed_csv.SCHEMAS[dataset].fieldNames())
-    heads = csv_files.first_lines(spark, files)
+    heads = csv_files.first_lines(files)
     bad = heads.where(F.col("first_line").isNotNull() & (F.col("first_line") != expected)).select("path").limit(5).collect()
     if bad:
         raise HeaderMismatch(f"{dataset} files with unexpected header: {[r['path'] for r in bad]}")

@@ -50,7 +50,7 @@ def csv_sink(responses: DataFrame, out_folder: str) -> DataFrame:
 
 def read_back(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """file_name, header (first line, null when empty) and data_lines of each CSV under ``folder``."""
-    text = spark.read.option("wholetext", False).text(f"{folder.rstrip('/')}/{pattern}").select(
+    text = spark.read.text(f"{folder.rstrip('/')}/{pattern}").select(
         F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_b"),
         F.monotonically_increasing_id().alias("_seq"), "value",
     )

@@ -163,4 +163,3 @@ def demand_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
     ld, temp, cap = _forecast_inputs(spark, folder)
     return forecast.backtest(forecast.feature_rows(ld, temp, cap))
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession"}]

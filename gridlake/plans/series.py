@@ -208,6 +208,3 @@ def series_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return generation.series_gaps(latest_power_rows(spark, folder))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]
