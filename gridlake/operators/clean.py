@@ -131,3 +131,43 @@ def latest_power(clean: DataFrame) -> DataFrame:
 def latest_demand(clean: DataFrame) -> DataFrame:
     """Most recently landed reading per (interval_start, network_region)."""
     return latest(clean, ["interval_start", "network_region"]).select(*DEMAND_COLUMNS)
+
+
+def _latest_from_bronze(bronze: DataFrame, keys: dict, payload: dict, columns: list[str]) -> DataFrame:
+    """Type, deduplicate and drop bad keys in one pass over bronze rows.
+
+    Rows are grouped by their typed keys straight away and groups whose key is
+    null or blank are dropped after the aggregate. That yields the same rows as
+    cleaning first, but the interval text is parsed once per input row, not
+    once in a filter and again in a projection. Market-time parts are derived
+    only for the surviving keys.
+    """
+    typed = bronze.select(*[c.alias(k) for k, c in keys.items()], *[c.alias(k) for k, c in payload.items()],
+                          *LANDING_ORDER)
+    best = latest(typed, list(keys))
+    good = F.lit(True)
+    for k in keys:
+        good = good & F.col(k).isNotNull() & (F.col(k) != "") if k != "interval_start" else good & F.col(k).isNotNull()
+    out = with_market_parts(best.where(good))
+    return out.select(*columns)
+
+
+def latest_power_from_bronze(bronze: DataFrame) -> DataFrame:
+    """Same rows as ``latest_power(clean_power(bronze))``, in one pass."""
+    return _latest_from_bronze(
+        bronze,
+        {"interval_start": parse_interval("interval"), "network_region": norm_region("network_region"),
+         "fueltech": norm_fueltech("fueltech")},
+        {"power_mw": F.col("power")},
+        POWER_COLUMNS,
+    )
+
+
+def latest_demand_from_bronze(bronze: DataFrame) -> DataFrame:
+    """Same rows as ``latest_demand(clean_demand(bronze))``, in one pass."""
+    return _latest_from_bronze(
+        bronze,
+        {"interval_start": parse_interval("interval"), "network_region": norm_region("network_region")},
+        {"demand_mw": F.col("demand"), "demand_gross_mw": F.col("demand_gross")},
+        DEMAND_COLUMNS,
+    )

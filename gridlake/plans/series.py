@@ -27,12 +27,12 @@ def _responses(spark, folder):
 
 def latest_power_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Most recently landed power reading per key."""
-    return clean.latest_power(clean.clean_power(_power(spark, folder)))
+    return clean.latest_power_from_bronze(_power(spark, folder))
 
 
 def latest_demand_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Most recently landed demand reading per key."""
-    return clean.latest_demand(clean.clean_demand(_demand(spark, folder)))
+    return clean.latest_demand_from_bronze(_demand(spark, folder))
 
 
 def clean_power_rows(spark: SparkSession, folder: str) -> DataFrame:

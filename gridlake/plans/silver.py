@@ -76,6 +76,9 @@ def _build(spark, bronze, job, classify_rules, table_name, cleaner, latest_fn, t
     try:
         report = quality.expectation_counts(bronze, classify_rules, table_name)
         _log_expectations(spark, report, start)
+        # warn: counts only; drop: remove violating rows; fail: stop before anything is written.
+        bronze = quality.enforce(bronze, classify_rules, spark.table(EXPECTATION_LOG).where(
+            (F.col("run_at") == F.lit(start).cast("timestamp")) & (F.col("table_name") == table_name)))
         obs_q = Observation()
         catalog.overwrite_table(quarantine_fn(bronze).observe(obs_q, F.count(F.lit(1)).alias("n")), quarantine_tbl)
         obs = Observation()
@@ -93,19 +96,25 @@ def _build(spark, bronze, job, classify_rules, table_name, cleaner, latest_fn, t
         raise
 
 
-def build_silver_power(spark: SparkSession, bronze: DataFrame) -> DataFrame:
-    """Bronze power rows -> silver table (latest reading per key), with quarantine and audit."""
+def build_silver_power(spark: SparkSession, bronze: DataFrame, action: str = "warn") -> DataFrame:
+    """Bronze power rows -> silver table (latest reading per key), with quarantine and audit.
+
+    ``action`` applies to every row rule: ``warn`` (default), ``drop`` or ``fail``.
+    """
     return _build(
-        spark, bronze, "silver_power_build", quality.power_rules(), "fueltech_power", clean.clean_power,
+        spark, bronze, "silver_power_build", quality.power_rules(action), "fueltech_power", clean.clean_power,
         clean.latest_power, SILVER_POWER, POWER_QUARANTINE, clean.power_quarantine, POWER_COMMENTS,
         clean.POWER_COLUMNS,
     )
 
 
-def build_silver_demand(spark: SparkSession, bronze: DataFrame) -> DataFrame:
-    """Bronze demand rows -> silver table (latest reading per key), with quarantine and audit."""
+def build_silver_demand(spark: SparkSession, bronze: DataFrame, action: str = "warn") -> DataFrame:
+    """Bronze demand rows -> silver table (latest reading per key), with quarantine and audit.
+
+    ``action`` applies to every row rule: ``warn`` (default), ``drop`` or ``fail``.
+    """
     return _build(
-        spark, bronze, "silver_demand_build", quality.demand_rules(), "region_demand", clean.clean_demand,
+        spark, bronze, "silver_demand_build", quality.demand_rules(action), "region_demand", clean.clean_demand,
         clean.latest_demand, SILVER_DEMAND, DEMAND_QUARANTINE, clean.demand_quarantine, DEMAND_COMMENTS,
         clean.DEMAND_COLUMNS,
     )

@@ -77,3 +77,24 @@ def test_run_log_row_fields_and_status(spark):
     assert catalog.run_log_row(spark, "job", start, end, 0, 0, "failed").first().status == "failed"
     with pytest.raises(ValueError):
         catalog.run_log_row(spark, "job", start, end, 0, 0, "maybe")
+
+
+def test_one_pass_latest_equals_clean_then_latest(spark, folder):
+    from gridlake.sources.tables import read_table
+    from tests.compare import normalise
+
+    p = read_table(spark, folder, "fueltech_power")
+    d = read_table(spark, folder, "region_demand")
+    assert normalise(clean.latest_power_from_bronze(p).collect()) == normalise(clean.latest_power(clean.clean_power(p)).collect())
+    assert normalise(clean.latest_demand_from_bronze(d).collect()) == normalise(clean.latest_demand(clean.clean_demand(d)).collect())
+
+
+def test_silver_build_fail_action_stops_and_logs_failure(spark):
+    from gridlake.plans import silver
+
+    rows = [("2015-01-01T00:00:00+10:00", "NSW1", "coal", None, "f", 2, t(1))]
+    before = spark.table("gold.run_log").count() if spark.catalog.tableExists("gold.run_log") else 0
+    with pytest.raises(quality.ExpectationFailed):
+        silver.build_silver_power(spark, power(spark, rows), action="fail")
+    log = spark.table("gold.run_log").orderBy(F.desc("end_time")).first()
+    assert spark.table("gold.run_log").count() == before + 1 and log.status == "failed"
