@@ -115,3 +115,23 @@ def interpolated_capacity(capacity: DataFrame, areas: DataFrame, blocks: DataFra
     cells = spatial.postcode_cells(areas)
     weights = spatial.cell_weights(cells, blocks)
     return spatial.areal_interpolate(solar_totals(capacity), weights)
+
+
+def suppression_per_capacity(suppression_rows: DataFrame, region_monthly: DataFrame,
+                             hours: tuple[int, int] = (10, 15)) -> DataFrame:
+    """Mean daytime rooftop suppression per MW of allocated installed capacity, by region and month.
+
+    ``suppression_rows`` are hourly rows with ``suppression_mw``; ``region_monthly``
+    is cumulative allocated capacity (kW) by region and month.
+    """
+    lo, hi = hours
+    day = suppression_rows.where(F.col("market_hour").between(lo, hi) & F.col("suppression_mw").isNotNull())
+    m = day.groupBy("network_region", F.trunc("market_date", "month").alias("month")).agg(
+        F.avg("suppression_mw").alias("mean_daytime_suppression_mw"), F.count(F.lit(1)).alias("hours")
+    )
+    cap = region_monthly.select("network_region", "month", (F.col("capacity_kw") / 1000).alias("capacity_mw"))
+    j = m.join(cap, ["network_region", "month"])
+    return j.withColumn(
+        "suppression_per_mw",
+        F.when(F.col("capacity_mw") != 0, F.col("mean_daytime_suppression_mw") / F.col("capacity_mw")),
+    ).select("network_region", "month", "hours", "mean_daytime_suppression_mw", "capacity_mw", "suppression_per_mw")

@@ -109,6 +109,11 @@ def rooftop_capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def suppression_per_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daytime rooftop suppression per MW of allocated capacity, by region and month."""
+    return capacity.suppression_per_capacity(series.solar_suppression(spark, folder), region_capacity_monthly(spark, folder))
+
+
 def station_weather_clean(spark: SparkSession, folder: str) -> DataFrame:
     return weather.station_weather_clean(_t(spark, folder, "weather_obs"))
 

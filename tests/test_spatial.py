@@ -182,3 +182,20 @@ def test_contain_within_center_within_cover(spark, folder):
     assert contain <= cover and contain
     # Centre cells of polygons holding a centre lie in the cover; the first-vertex fallback cell does too.
     assert centre <= cover
+
+
+def test_suppression_per_capacity_recomputes_from_its_inputs(spark, folder):
+    from gridlake.plans import places, series
+
+    got = places.suppression_per_capacity(spark, folder).toPandas()
+    sup = series.solar_suppression(spark, folder).toPandas()
+    cap = places.region_capacity_monthly(spark, folder).toPandas()
+    sup = sup[(sup.market_hour >= 10) & (sup.market_hour <= 15) & sup.suppression_mw.notna()].copy()
+    sup["month"] = sup.market_date.map(lambda d: d.replace(day=1))
+    want = sup.groupby(["network_region", "month"]).suppression_mw.agg(["mean", "count"]).reset_index()
+    want = want.merge(cap, on=["network_region", "month"])
+    m = got.merge(want, on=["network_region", "month"], how="outer", indicator=True)
+    assert len(m) > 0 and (m["_merge"] == "both").all()
+    assert np.allclose(m.mean_daytime_suppression_mw, m["mean"]) and (m.hours == m["count"]).all()
+    ok = m.capacity_kw != 0
+    assert np.allclose(m.suppression_per_mw[ok], m["mean"][ok] / (m.capacity_kw[ok] / 1000))
