@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridlake.plans import landing
@@ -124,3 +125,58 @@ def test_backfill_manifest_lets_a_restart_skip_landed_chunks(spark):
     assert s1.first().fetched == 3
     s2, _ = landing.run_backfill(spark, req, empty, _fake_fetch(spark), root, manifest=manifest)
     assert (s2.first().skipped, s2.first().fetched) == (3, 0)
+
+
+def test_csv_sink_files_hold_each_responses_records(spark, folder):
+    from gridlake.operators import decode
+    from gridlake.plans import sinks
+    from gridlake.sources.tables import read_table
+
+    got = {r.file_name: r for r in sinks.csv_sink(spark, folder).collect()}
+    responses = read_table(spark, folder, "api_responses")
+    counts = {r.response_id: r["count"] for r in decode.decode_power(responses).groupBy("response_id").count().collect()}
+    power_ids = [r.response_id for r in responses.where("dataset = 'power'").select("response_id").collect()]
+    assert set(got) == {f"power_{i}.csv" for i in power_ids}
+    for i in power_ids:
+        r = got[f"power_{i}.csv"]
+        n = counts.get(i, 0)
+        assert r.data_lines == n
+        assert r.header == ("interval,network_region,fueltech,power" if n else None)
+
+
+def _arrivals(spark, df, order_col, parts):
+    """Write a table as ``parts`` files in arrival order, yielding the folder after each arrival."""
+    src = fresh("arrivals")
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
+    for p in range(parts, 0, -1):  # latest-landed rows arrive first: any order must give the same result
+        ranked.where(F.col("_part") == p).drop("_part").write.parquet(f"{src}/part{p}")
+        yield src
+
+
+def test_streaming_upserts_equal_batch_latest_demand(spark, folder):
+    from gridlake.plans import series
+    from gridlake.sources.tables import read_table
+    from tests.compare import normalise
+
+    run = fresh("stream-demand")
+    demand = read_table(spark, folder, "region_demand")
+    for src in _arrivals(spark, demand, "landed_at", 3):
+        stream = spark.readStream.schema(streaming.REGION_DEMAND_SCHEMA).parquet(f"{src}/*")
+        out = streaming.stream_latest_demand(spark, stream, f"{run}/t", f"{run}/q", f"{run}/ck")
+    assert normalise(out.collect()) == normalise(series.latest_demand_rows(spark, folder).collect())
+
+
+def test_streaming_station_daily_equals_batch(spark, folder):
+    from gridlake.plans import places
+    from gridlake.sources.tables import read_table
+    from tests.compare import normalise
+
+    run = fresh("stream-weather")
+    obs = read_table(spark, folder, "weather_obs")
+    for src in _arrivals(spark, obs, "ingested_at", 3):
+        stream = spark.readStream.schema(streaming.WEATHER_OBS_SCHEMA).parquet(f"{src}/*")
+        out = streaming.stream_station_daily(spark, stream, f"{run}/h", f"{run}/d", f"{run}/ck")
+    clean = places.station_weather_clean(spark, folder)
+    want = clean.groupBy("station_id", "market_date").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("temperature_c"), F.max("temperature_c"), F.avg("temperature_c"))
+    assert normalise(out.collect()) == normalise(want.collect())
