@@ -43,14 +43,6 @@ def market_time(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def market_instant(market: Column | str) -> Column:
-    """Instant (TIMESTAMP) of a naive market wall-clock time."""
-    c = F.col(market) if isinstance(market, str) else market
-    # Render the wall clock with the market offset and parse it back as an instant.
-    text = F.concat(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"), F.lit(MARKET_OFFSET))
-    return F.to_timestamp(text, F.lit(_ISO_WITH_ZONE))
-
-
 def market_date(instant: Column | str) -> Column:
     """Market calendar date of an instant."""
     return F.to_date(market_time(instant))

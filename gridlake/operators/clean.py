@@ -145,9 +145,10 @@ def _latest_from_bronze(bronze: DataFrame, keys: dict, payload: dict, columns: l
     typed = bronze.select(*[c.alias(k) for k, c in keys.items()], *[c.alias(k) for k, c in payload.items()],
                           *LANDING_ORDER)
     best = latest(typed, list(keys))
-    good = F.lit(True)
+    good = F.col("interval_start").isNotNull()
     for k in keys:
-        good = good & F.col(k).isNotNull() & (F.col(k) != "") if k != "interval_start" else good & F.col(k).isNotNull()
+        if k != "interval_start":
+            good = good & F.col(k).isNotNull() & (F.col(k) != "")
     out = with_market_parts(best.where(good))
     return out.select(*columns)
 

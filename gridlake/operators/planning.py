@@ -27,13 +27,6 @@ def trailing_window(times: DataFrame, time_col: str = "requested_at", days: int
     )
 
 
-def floor_market_hour(market: Column) -> Column:
-    """A naive market time with minutes, seconds and fractions set to zero."""
-    return F.make_timestamp_ntz(
-        F.year(market), F.month(market), F.dayofmonth(market), F.hour(market), F.lit(0), F.lit(0)
-    )
-
-
 def request_validity(requests: DataFrame) -> Column:
     """Why a backfill request is rejected, or null when it is valid."""
     return (
