@@ -285,21 +285,24 @@ def region_tiles(regions: DataFrame, tile: float = REGION_TILE_M) -> DataFrame:
     ).select("network_region", "xy", "tx", F.explode(F.sequence("_ty0", "_ty1")).alias("ty"))
 
 
-def assign_regions(points: DataFrame, x: str, y: str, regions: DataFrame, tile: float = REGION_TILE_M) -> DataFrame:
-    """Adds ``network_region``: the region polygon holding the planar point (x, y).
+def assign_regions(
+    points: DataFrame, keys: list[str], x: str, y: str, regions: DataFrame, tile: float = REGION_TILE_M
+) -> DataFrame:
+    """Adds ``network_region``: the region polygon holding the planar point (x, y) of each key.
 
-    A point on a shared border (or inside two overlapping outlines) goes to the
-    smaller region code; a point in no outline gets null. Every input row is kept.
+    ``keys`` identify a point. A point on a shared border (or inside two
+    overlapping outlines) goes to the smaller region code; a point in no
+    outline gets null. Every input row is kept.
     """
     tiles = region_tiles(regions, tile)
     t = F.lit(tile)
-    keyed = points.withColumn("_pid", F.monotonically_increasing_id()).withColumn(
-        "tx", F.floor(F.col(x) / t).cast("bigint")
-    ).withColumn("ty", F.floor(F.col(y) / t).cast("bigint"))
-    hits = keyed.select("_pid", "tx", "ty", x, y).join(tiles, ["tx", "ty"]).where(
+    keyed = points.withColumn("tx", F.floor(F.col(x) / t).cast("bigint")).withColumn(
+        "ty", F.floor(F.col(y) / t).cast("bigint")
+    )
+    hits = keyed.select(*keys, "tx", "ty", x, y).join(tiles, ["tx", "ty"]).where(
         G.point_in_or_on_polygon(F.col("xy"), F.col(x), F.col(y))
-    ).groupBy("_pid").agg(F.min("network_region").alias("network_region"))
-    return keyed.join(hits, "_pid", "left").drop("_pid", "tx", "ty")
+    ).groupBy(*keys).agg(F.min("network_region").alias("network_region"))
+    return points.join(hits, keys, "left")
 
 
 def cell_regions(cells: DataFrame, regions: DataFrame, resolution: float = G.DEFAULT_CELL_EDGE_M) -> DataFrame:
@@ -307,7 +310,7 @@ def cell_regions(cells: DataFrame, regions: DataFrame, resolution: float = G.DEF
     d = cells.select("cell_q", "cell_r").distinct()
     c = G.cell_center(F.col("cell_q"), F.col("cell_r"), resolution)
     d = d.withColumn("_x", c["x"]).withColumn("_y", c["y"])
-    return assign_regions(d, "_x", "_y", regions).select("cell_q", "cell_r", "network_region")
+    return assign_regions(d, ["cell_q", "cell_r"], "_x", "_y", regions).select("cell_q", "cell_r", "network_region")
 
 
 # --- interpolation -------------------------------------------------------------------------

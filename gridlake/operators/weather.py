@@ -37,7 +37,7 @@ def station_regions(stations: DataFrame, regions: DataFrame) -> DataFrame:
     """Stations with the region outline holding them (stations outside every outline dropped)."""
     p = G.albers(F.col("lon"), F.col("lat"))
     pts = stations.select("station_id", p["x"].alias("_x"), p["y"].alias("_y"))
-    return spatial.assign_regions(pts, "_x", "_y", regions).where(F.col("network_region").isNotNull()).select(
+    return spatial.assign_regions(pts, ["station_id"], "_x", "_y", regions).where(F.col("network_region").isNotNull()).select(
         "station_id", "network_region"
     )
 
