@@ -24,7 +24,7 @@ PLACES = BANDS * BAND_PLACES
 #: Shingles that are compared at once, over all texts of a task.
 COLUMNS = 4096
 #: Bytes of text that are signed at once.
-BATCH = 4_000_000
+BATCH = 2_000_000
 
 _U = np.uint64
 _STEP = _U(0xA0761D6478BD642F)

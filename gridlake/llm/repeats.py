@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.hashing import Substrings, in_batches, joined
-from gridlake.llm.storage import stored
 
 LENGTH = 50
 #: Bytes of an anchor.
 ANCHOR = 16
 #: Bytes of text that one group of documents holds on average, and that are scanned at once.
 GROUP_BYTES = 2_000_000
-BATCH = 8_000_000
+BATCH = 2_000_000
 
 _FLAG = np.uint32(1 << 31)
 _PARTS = "kind int, target long, origin long, a binary, b binary, c binary, d binary"
@@ -82,6 +82,14 @@ def _by_target(kind: int, target: np.ndarray, origin: int, *values: np.ndarray)
     return [(kind, int(t), origin, *(c[i].tobytes() for c in cuts), *[b""] * (4 - len(cuts))) for i, t in enumerate(targets)]
 
 
+def _upper(anchor: np.ndarray) -> np.ndarray:
+    """Half of an anchor's hash, which tells the anchors filed in one place apart.
+
+    Should two of them agree, a stretch is compared in vain and the result stays the same.
+    """
+    return (anchor >> np.uint64(32)).astype(np.uint32)
+
+
 def _anchors(groups: int, length: int):
     """File the anchors of each batch: once for each group of documents, marked if two documents have it."""
 
@@ -102,7 +110,7 @@ def _anchors(groups: int, length: int):
                 own = group[text]
                 once = np.append(True, (anchor[1:] != anchor[:-1]) | (own[1:] != own[:-1]))
                 anchor, own, several = anchor[once], own[once], several[once]
-                filed = _by_target(0, (anchor % np.uint64(groups)).astype(np.int64), 0, anchor, own.astype(np.uint32) | (several * _FLAG))
+                filed = _by_target(0, (anchor % np.uint64(groups)).astype(np.int64), 0, _upper(anchor), own.astype(np.uint32) | (several * _FLAG))
                 yield from _parts(filed).to_batches()
 
     return scan
@@ -110,7 +118,7 @@ def _anchors(groups: int, length: int):
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """Of the anchors filed in one place, tell each group of documents which ones another document has too."""
-    anchor = np.frombuffer(b"".join(table["a"].to_pylist()), np.uint64)
+    anchor = np.frombuffer(b"".join(table["a"].to_pylist()), np.uint32)
     group = np.frombuffer(b"".join(table["b"].to_pylist()), np.uint32)
     order = np.argsort(anchor, kind="stable")
     anchor, group = anchor[order], group[order]
@@ -130,10 +138,10 @@ def _stretches(groups: int, length: int):
         if not docs.num_rows or not anchors.num_rows:
             return _parts([])
         group, rows = docs["doc_group"][0].as_py(), []
-        wanted = np.unique(np.frombuffer(b"".join(anchors["a"].to_pylist()), np.uint64))
+        wanted = np.unique(np.frombuffer(b"".join(anchors["a"].to_pylist()), np.uint32))
         ids, texts = _bytes(docs)
         text, anchor, first, count, buffer, hashes, starts = anchored_runs(texts, length)
-        hit = np.isin(anchor, wanted)
+        hit = np.isin(_upper(anchor), wanted)
         text, anchor, first, count = text[hit], anchor[hit], first[hit], count[hit]
         if not len(text):
             return _parts([])
@@ -152,19 +160,27 @@ def _stretches(groups: int, length: int):
         places, at = np.unique(np.sort(target), return_index=True)
         for place, mine in zip(places, np.split(order, at[1:]), strict=True):
             string = b"".join(buffer[f : f + s].tobytes() for f, s in zip(first[mine], size[mine], strict=True))
-            rows.append((2, int(place), group, string, size[mine].tobytes(), doc[mine].tobytes(), start[mine].tobytes()))
+            rows.append((2, int(place), group, string, size[mine].astype(np.int32).tobytes(), doc[mine].tobytes(), start[mine].astype(np.int32).tobytes()))
         return _parts(rows)
 
     return cut
 
 
 def _repeated(length: int):
-    """Sort the windows of one task's stretches, and report those that a smaller document has too."""
+    """Sort the windows of one task's stretches, and report those that a smaller document has too.
 
-    def compare(table: pa.Table) -> pa.Table:
+    What is known to be covered already passes through.
+    """
+
+    def compare(everything: pa.Table) -> pa.Table:
+        known = everything.filter(pc.equal(everything["kind"], 3))
+        table = everything.filter(pc.equal(everything["kind"], 2))
+        return pa.concat_tables([known, windows(table)]) if table.num_rows else known
+
+    def windows(table: pa.Table) -> pa.Table:
         buffer = np.frombuffer(b"".join(table["a"].to_pylist()) + bytes(8), np.uint8)
-        size, doc, start = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in "bcd")
-        group = np.repeat(table["origin"].to_numpy(), [len(b) // 8 for b in table["b"].to_pylist()])
+        size, doc, start = (np.frombuffer(b"".join(table[c].to_pylist()), t).astype(np.int64) for c, t in zip("bcd", ("i4", "i8", "i4"), strict=True))
+        group = np.repeat(table["origin"].to_numpy(), [len(b) // 4 for b in table["b"].to_pylist()])
         count = size - length + 1
         stretch = np.repeat(np.arange(len(size)), count)
         nth = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
@@ -232,10 +248,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     groups = total // GROUP_BYTES + 1
     grouped = docs.withColumn("doc_group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
     anchors = grouped.mapInArrow(_anchors(groups, length), _PARTS).groupBy("target").applyInArrow(_shared_anchors, _PARTS)
-    stretches = stored(
-        grouped.groupBy("doc_group").cogroup(anchors.groupBy("target")).applyInArrow(_stretches(groups, length), _PARTS)
-    )
-    found = stretches.where("kind = 2").groupBy("target").applyInArrow(_repeated(length), _PARTS)
-    covers = stretches.where("kind = 3").unionByName(found)
+    stretches = grouped.groupBy("doc_group").cogroup(anchors.groupBy("target")).applyInArrow(_stretches(groups, length), _PARTS)
+    covers = stretches.groupBy("target").applyInArrow(_repeated(length), _PARTS)
+    # The texts are shuffled once: both steps that read them by group use the same exchange.
     result = "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
     return grouped.groupBy("doc_group").cogroup(covers.groupBy("target")).applyInArrow(_without, result)
