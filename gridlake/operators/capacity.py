@@ -15,9 +15,9 @@ from gridlake.operators import spatial
 
 
 def normalise_postcode(c):
-    """Trim, drop a trailing ``.0`` and left-pad with zeros to four characters."""
+    """Trim, drop a trailing ``.0`` and left-pad shorter codes with zeros to four characters."""
     t = F.regexp_replace(F.trim(c), r"\.0$", "")
-    return F.lpad(t, 4, "0")
+    return F.when(F.length(t) < 4, F.lpad(t, 4, "0")).otherwise(t)
 
 
 def postcode_capacity(installs: DataFrame) -> DataFrame:
@@ -88,7 +88,9 @@ def region_capacity_monthly(capacity: DataFrame, weights: DataFrame, cell_region
     grid = first.select(
         "network_region", F.explode(F.sequence("_first", F.lit(last_month), F.expr("interval 1 month"))).alias("month")
     )
-    filled = grid.join(inc, ["network_region", "month"], "left")
+    # Months without new capacity come in as zero rows. A join would lose capacity outside every region.
+    months = grid.withColumn("_inc", F.lit(0.0))
+    filled = inc.unionByName(months).groupBy("network_region", "month").agg(F.sum("_inc").alias("_inc"))
     run = Window.partitionBy("network_region").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return filled.select(
         "network_region", "month", F.sum(F.coalesce("_inc", F.lit(0.0))).over(run).alias("capacity_kw")

@@ -1,9 +1,11 @@
 """Next-day hourly demand forecast per region, and its daytime minimum.
 
 A linear model (Spark ML, trained on the executors) predicts hourly
-operational demand as a ratio to the same hour one day earlier, so one model
-serves regions of any size. Its inputs are the week-ago ratio, the
-market-wide temperature at that hour, installed rooftop capacity, and the
+operational demand as a difference from an earlier reading, in units of the
+region's mean demand, so one model serves regions of any size and demand may
+be zero or negative. The earlier reading is the one a day before, else the one
+a week before, else the region's mean for that hour. Other inputs are the
+week-ago difference, the market-wide temperature at that hour, installed rooftop capacity, and the
 hour of day, day of week and region. Lags are equi-joins on the shifted
 instant, so no window runs over the hourly fact rows. For the day after the
 data ends, the temperature input is the same hour of the last day
@@ -21,10 +23,8 @@ from pyspark.sql import functions as F
 from gridlake.functions.market_time import market_time
 
 HOUR_US = 3_600_000_000
-FEATURES = ["lag24", "lag168", "temperature_c", "capacity_mw"]
 # Inputs that may be missing (gaps, stations not reporting); filled with their training mean.
-IMPUTED = ["week_ratio", "temperature_c", "capacity_mw"]
-FULL_DAY_HOURS = 20
+IMPUTED = ["week_change", "temperature_c", "capacity_mw"]
 
 
 def market_temperature(clean_weather: DataFrame) -> DataFrame:
@@ -56,18 +56,22 @@ def feature_rows(latest_d: DataFrame, temperature: DataFrame, capacity_mw: DataF
         _shift(d, 168, "lag168"), ["network_region", "interval_start"], "left"
     ).join(temperature.withColumnRenamed("observed_at", "interval_start"), "interval_start", "left")
     f = f.withColumn("month", F.trunc("market_date", "month")).join(capacity_mw, "month", "left")
-    return _with_ratios(f.withColumn("dow", F.dayofweek("market_date").cast("double")).withColumn(
+    return _with_changes(f.withColumn("dow", F.dayofweek("market_date").cast("double")).withColumn(
         "hour", F.col("market_hour").cast("double")
-    ))
+    ), d)
 
 
-def _with_ratios(df: DataFrame) -> DataFrame:
-    """Scale-free inputs and label: readings relative to the previous day's reading."""
-    base = F.when(F.col("lag24") > 0, F.col("lag24"))
-    out = df.withColumn("week_ratio", F.col("lag168") / base)
+def _with_changes(df: DataFrame, demand: DataFrame) -> DataFrame:
+    """Scale-free inputs and label: changes from an earlier reading, over the region's mean demand."""
+    usual = demand.groupBy("network_region", "market_hour").agg(F.avg("demand_mw").alias("_usual"))
+    size = demand.groupBy("network_region").agg(F.avg(F.abs("demand_mw")).alias("_size"))
+    out = df.join(usual, ["network_region", "market_hour"], "left").join(size, "network_region", "left")
+    scale = F.when(F.col("_size") > 0, F.col("_size")).otherwise(1.0)
+    base = F.coalesce("lag24", "lag168", "_usual", F.col("_size"))
+    out = out.withColumn("scale", scale).withColumn("base", base).withColumn("week_change", (F.col("lag168") - F.col("base")) / scale)
     if "demand_mw" in df.columns:
-        out = out.withColumn("ratio", F.col("demand_mw") / base)
-    return out
+        out = out.withColumn("change", (F.col("demand_mw") - F.col("base")) / scale)
+    return out.drop("_usual", "_size")
 
 
 def _pipeline() -> Pipeline:
@@ -75,48 +79,47 @@ def _pipeline() -> Pipeline:
     idx = StringIndexer(inputCol="network_region", outputCol="_region_ix", handleInvalid="keep")
     enc = OneHotEncoder(inputCols=["_region_ix", "hour", "dow"], outputCols=["_region_v", "_hour_v", "_dow_v"],
                         handleInvalid="keep")
-    asm = VectorAssembler(inputCols=["lag24", *[f"{c}_in" for c in IMPUTED], "_region_v", "_hour_v", "_dow_v"],
+    asm = VectorAssembler(inputCols=[*[f"{c}_in" for c in IMPUTED], "_region_v", "_hour_v", "_dow_v"],
                           outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol="ratio", regParam=0.001, elasticNetParam=0.0)
+    lr = LinearRegression(featuresCol="features", labelCol="change", regParam=0.001, elasticNetParam=0.0)
     return Pipeline(stages=[imp, idx, enc, asm, lr])
 
 
 def _complete(df: DataFrame) -> DataFrame:
-    """Rows the model can score: the previous day's reading is required, others are imputed."""
-    return df.where(F.col("lag24") > 0).withColumns({c: F.col(c).cast("double") for c in IMPUTED})
+    """Inputs as the model takes them; missing ones are imputed, so every row is scored."""
+    return df.withColumns({c: F.col(c).cast("double") for c in IMPUTED})
 
 
 def fit(features: DataFrame):
-    """Fit the model on every complete feature row."""
-    return _pipeline().fit(_complete(features).where(F.col("ratio").isNotNull()))
+    """Fit the model on every row with a reading."""
+    return _pipeline().fit(_complete(features).where(F.col("change").isNotNull()))
 
 
 def _predict(model, rows: DataFrame) -> DataFrame:
-    return model.transform(_complete(rows)).withColumn("prediction", F.col("prediction") * F.col("lag24"))
+    return model.transform(_complete(rows)).withColumn("prediction", F.col("base") + F.col("prediction") * F.col("scale"))
 
 
 def next_day_inputs(latest_d: DataFrame, temperature: DataFrame, capacity_mw: DataFrame) -> DataFrame:
-    """Inputs for each region and hour of the day after each region's last (nearly) full data day."""
-    d = latest_d.where(F.col("demand_mw").isNotNull()).select("network_region", "interval_start", "market_date", "demand_mw")
-    full = d.groupBy("network_region", "market_date").count().where(F.col("count") >= FULL_DAY_HOURS)
-    last = full.groupBy("network_region").agg(F.max("market_date").alias("_last"))
-    base = d.join(last, "network_region").where(F.col("market_date") == F.col("_last"))
-    target_us = F.unix_micros("interval_start") + F.lit(24 * HOUR_US)
-    t = base.select(
-        "network_region", F.timestamp_micros(target_us).alias("interval_start"),
-        F.col("demand_mw").alias("lag24"), F.col("interval_start").alias("_base"),
+    """Inputs for all 24 hours of the market day after each region's last reading."""
+    d = latest_d.where(F.col("demand_mw").isNotNull()).select(
+        "network_region", "interval_start", "market_date", "market_hour", "demand_mw"
+    )
+    last = d.groupBy("network_region").agg(F.max(F.struct("interval_start", "market_hour")).alias("_last"))
+    midnight = F.unix_micros(F.date_trunc("hour", "_last.interval_start")) + (24 - F.col("_last.market_hour")) * F.lit(HOUR_US)
+    hours = last.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(23)))).select(
+        "network_region", F.timestamp_micros(midnight + F.col("_k") * F.lit(HOUR_US)).alias("interval_start")
+    )
+    key = ["network_region", "interval_start"]
+    yesterday = temperature.select(
+        F.timestamp_micros(F.unix_micros("observed_at") + F.lit(24 * HOUR_US)).alias("interval_start"), "temperature_c"
     )
-    week = d.select("network_region", F.col("interval_start").alias("_wk"), F.col("demand_mw").alias("lag168"))
-    t = t.join(week, (t["network_region"] == week["network_region"])
-               & (F.unix_micros(week["_wk"]) == F.unix_micros(t["interval_start"]) - F.lit(168 * HOUR_US)), "left"
-               ).drop(week["network_region"])
-    t = t.join(temperature.withColumnRenamed("observed_at", "_base"), "_base", "left")
+    t = hours.join(_shift(d, 24, "lag24"), key, "left").join(_shift(d, 168, "lag168"), key, "left").join(yesterday, "interval_start", "left")
     mt = market_time("interval_start")
     t = t.withColumn("market_date", F.to_date(mt)).withColumn("market_hour", F.hour(mt).cast("int"))
     # Capacity of the target month, as in training.
     t = t.withColumn("month", F.trunc("market_date", "month")).join(capacity_mw, "month", "left")
-    return _with_ratios(t.withColumn("dow", F.dayofweek("market_date").cast("double")).withColumn(
-        "hour", F.col("market_hour").cast("double")))
+    return _with_changes(t.withColumn("dow", F.dayofweek("market_date").cast("double")).withColumn(
+        "hour", F.col("market_hour").cast("double")), d)
 
 
 def forecast_next_day(model, inputs: DataFrame, day_hours: tuple[int, int] = (10, 15)) -> DataFrame:
@@ -145,5 +148,5 @@ def backtest(features: DataFrame, holdout_days: int = 7) -> DataFrame:
     return scored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(F.col("prediction") - F.col("demand_mw"))).alias("model_mae"),
-        F.avg(F.abs(F.col("lag24") - F.col("demand_mw"))).alias("persistence_mae"),
+        F.avg(F.abs(F.col("base") - F.col("demand_mw"))).alias("persistence_mae"),
     )

@@ -11,6 +11,8 @@ point-in-polygon test, never a cross join.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -383,16 +385,15 @@ def rollup_cells(cell_values: DataFrame, levels: int = 3, value: str = "capacity
     return out.select(F.col("level").cast("int").alias("level"), "cell_q", "cell_r", value)
 
 
-def compact_cells(cells: DataFrame, max_levels: int = 12) -> DataFrame:
+def compact_cells(cells: DataFrame) -> DataFrame:
     """Replace complete sets of seven sibling cells by their parent, level by level.
 
     Each pass groups (postcode, parent) and promotes parents whose seven
-    children are all present; passes stop once a level promotes nothing, and
-    never run more than ``max_levels`` times (7**12 cells exceeds any postcode).
+    children are all present; passes stop once a level promotes nothing.
     """
     cur = cells.select("postcode", "cell_q", "cell_r").distinct().withColumn("level", F.lit(0))
     done = None
-    for lvl in range(max_levels):
+    for lvl in itertools.count():
         p = G.parent_cell(F.col("cell_q"), F.col("cell_r"))
         with_parent = cur.withColumn("_pq", p["q"]).withColumn("_pr", p["r"])
         counts = with_parent.groupBy("postcode", "_pq", "_pr").agg(F.count(F.lit(1)).alias("_n"))

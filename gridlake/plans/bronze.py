@@ -93,13 +93,13 @@ def bronze_load(spark: SparkSession, power_glob: str, demand_glob: str, fmt: str
             rows_out += n
         comment_bronze(spark)
         verify_tables(spark)
-        row = catalog.run_log_row(spark, JOB_NAME, start, catalog.utc_now(), rows_in, rows_out, "success")
-        catalog.append_run_log(spark, row)
-        return row
     except Exception:
         failed = catalog.run_log_row(spark, JOB_NAME, start, catalog.utc_now(), rows_in, rows_out, "failed")
-        catalog.append_run_log(spark, failed)
+        catalog.append_run_log(spark, failed, fmt)
         raise
+    row = catalog.run_log_row(spark, JOB_NAME, start, catalog.utc_now(), rows_in, rows_out, "success")
+    catalog.append_run_log(spark, row, fmt)
+    return row
 
 
 def table_comments(spark: SparkSession) -> DataFrame:

@@ -9,6 +9,7 @@ so a replaced table drops its comments: they are set again after every write.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ def ensure_tables(spark: SparkSession, fmt: str = "parquet") -> DataFrame:
         f"""CREATE TABLE IF NOT EXISTS {RUN_LOG} (
               notebook_name STRING, start_time TIMESTAMP, end_time TIMESTAMP,
               rows_in BIGINT, rows_out BIGINT, status STRING) USING {fmt}
-            LOCATION '{table_location(spark, RUN_LOG)}'"""
+            OPTIONS (recursiveFileLookup 'true') LOCATION '{table_location(spark, RUN_LOG)}'"""
     )
     return spark.sql("SHOW SCHEMAS").where(F.col("namespace").isin(*LAYERS))
 
@@ -72,8 +73,19 @@ def run_log_row(
     )
 
 
-def append_run_log(spark: SparkSession, row: DataFrame) -> None:
-    row.write.mode("append").insertInto(RUN_LOG)
+def append_log(rows: DataFrame, table: str, fmt: str = "parquet") -> None:
+    """Append to a log table that several jobs write to at once.
+
+    Each append gets a folder of its own below the table's, as jobs that share a folder can remove each
+    other's temporary files. The table must be created with ``recursiveFileLookup``.
+    """
+    spark = rows.sparkSession
+    rows.write.format(fmt).save(f"{table_location(spark, table)}/{uuid.uuid4().hex}")
+    spark.catalog.refreshTable(table)
+
+
+def append_run_log(spark: SparkSession, row: DataFrame, fmt: str = "parquet") -> None:
+    append_log(row, RUN_LOG, fmt)
 
 
 def _quote(text: str) -> str:
@@ -124,7 +136,7 @@ def materialized_view(spark: SparkSession, name: str, comment: str, build, expec
     df = build(spark)
     rules = list(expectations)
     if rules:
-        enforce(df, rules, expectation_counts(df, rules, name))
+        df = enforce(df, rules, expectation_counts(df, rules, name))
     return publish(df, name, {None: comment})
 
 

@@ -63,9 +63,11 @@ def _log_expectations(spark: SparkSession, report: DataFrame, run_at: dt.datetim
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {EXPECTATION_LOG} (
               run_at TIMESTAMP, table_name STRING, rule STRING, rows BIGINT, violations BIGINT, action STRING)
-            USING parquet LOCATION '{catalog.table_location(spark, EXPECTATION_LOG)}'"""
+            USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{catalog.table_location(spark, EXPECTATION_LOG)}'"""
     )
-    report.select(F.lit(run_at).cast("timestamp").alias("run_at"), "*").write.mode("append").insertInto(EXPECTATION_LOG)
+    rows = report.select(F.lit(run_at).cast("timestamp").alias("run_at"), "*")
+    logged = spark.table(EXPECTATION_LOG).schema
+    catalog.append_log(rows.toDF(*logged.names).select(*[F.col(f.name).cast(f.dataType) for f in logged]), EXPECTATION_LOG)
 
 
 def _build(spark, bronze, job, classify_rules, table_name, cleaner, latest_fn, target, quarantine_tbl,
@@ -77,12 +79,12 @@ def _build(spark, bronze, job, classify_rules, table_name, cleaner, latest_fn, t
         report = quality.expectation_counts(bronze, classify_rules, table_name)
         _log_expectations(spark, report, start)
         # warn: counts only; drop: remove violating rows; fail: stop before anything is written.
-        bronze = quality.enforce(bronze, classify_rules, spark.table(EXPECTATION_LOG).where(
+        allowed = quality.enforce(bronze, classify_rules, spark.table(EXPECTATION_LOG).where(
             (F.col("run_at") == F.lit(start).cast("timestamp")) & (F.col("table_name") == table_name)))
         obs_q = Observation()
         catalog.overwrite_table(quarantine_fn(bronze).observe(obs_q, F.count(F.lit(1)).alias("n")), quarantine_tbl)
         obs = Observation()
-        out = latest_fn(cleaner(bronze)).withColumn("market_month", F.trunc("market_date", "month"))
+        out = latest_fn(cleaner(allowed)).withColumn("market_month", F.trunc("market_date", "month"))
         out = out.observe(obs, F.count(F.lit(1)).alias("n"))
         catalog.overwrite_table(out, target, partition_by=["market_month"])
         rows_out = int(obs.get["n"])

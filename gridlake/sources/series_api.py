@@ -19,6 +19,8 @@ serves it, ready for :mod:`gridlake.operators.decode`.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import math
 from collections.abc import Callable
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -46,18 +48,6 @@ class ChunkPartition(InputPartition):
         self.end = end
 
 
-def plan_chunks(start: dt.datetime, end: dt.datetime, max_days: int) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Adjoining [start, end) pieces of at most ``max_days`` days (none when start >= end)."""
-    if max_days <= 0:
-        raise ValueError("max_days must be positive")
-    out, cur, step = [], start, dt.timedelta(days=max_days)
-    while cur < end:
-        nxt = min(cur + step, end)
-        out.append((cur, nxt))
-        cur = nxt
-    return out
-
-
 def series_source(transport: Callable[[dict], dict], source_name: str = "gridlake_series") -> type[DataSource]:
     """A data source class reading series responses through ``transport``."""
 
@@ -71,9 +61,13 @@ def series_source(transport: Callable[[dict], dict], source_name: str = "gridlak
             self.start = dt.datetime.fromisoformat(options["date_start"])
             self.end = dt.datetime.fromisoformat(options["date_end"])
             self.max_days = int(options.get("max_days", MAX_DAYS))
+            if self.max_days <= 0:
+                raise ValueError("max_days must be positive")
 
         def partitions(self):
-            return [ChunkPartition(i, a, b) for i, (a, b) in enumerate(plan_chunks(self.start, self.end, self.max_days))]
+            longest = dt.timedelta(days=self.max_days)
+            bounds = [self.start + k * longest for k in range(math.ceil((self.end - self.start) / longest))] + [self.end]
+            return [ChunkPartition(k, *pair) for k, pair in enumerate(itertools.pairwise(bounds))]
 
         def read(self, partition: ChunkPartition):
             spec = DATASETS[self.dataset]

@@ -19,6 +19,7 @@ def test_forecast_covers_next_day_hours_with_one_daytime_minimum(spark, folder):
         by_region.setdefault(r.network_region, []).append(r)
     for rs in by_region.values():
         assert len({r.market_date for r in rs}) == 1
+        assert sorted(r.market_hour for r in rs) == list(range(24)) and rs[0].network_region
         day = [r for r in rs if 10 <= r.market_hour <= 15]
         if day:
             low = min(day, key=lambda r: (r.forecast_demand_mw, r.market_hour))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from gridlake.operators import decode
-from gridlake.sources.series_api import plan_chunks, series_source
+from gridlake.sources.series_api import series_source
 
 
 def fake_transport(request):
@@ -13,19 +13,24 @@ def fake_transport(request):
     t = (request["date_start"]).strftime("%Y-%m-%dT%H:%M:%S") + "+10:00"
     if request["metrics"] == ["power"]:
         return {"data": [{"metric": "power", "results": [
-            {"name": "power_NSW1|solar_rooftop", "data": [{"timestamp": t, "value": 850.2}]},
-            {"name": "something_unexpected", "data": [{"timestamp": t, "value": 1.0}]},
+            {"name": "power_NSW1|solar_rooftop", "data": [{"timestamp": t, "value": 311.7}]},
+            {"name": "heat_NSW1", "data": [{"timestamp": t, "value": 1.0}]},
         ]}]}
     return {"data": [
-        {"metric": "demand", "results": [{"name": "demand_NSW1", "data": [{"timestamp": t, "value": 7900.0}]}]},
-        {"metric": "demand_gross", "results": [{"name": "demand_gross_NSW1", "data": [{"timestamp": t, "value": 8300.0}]}]},
+        {"metric": "demand", "results": [{"name": "demand_NSW1", "data": [{"timestamp": t, "value": 4210.5}]}]},
+        {"metric": "demand_gross", "results": [{"name": "demand_gross_NSW1", "data": [{"timestamp": t, "value": 4655.5}]}]},
     ]}
 
 
-def test_plan_chunks_tiles_the_range():
-    cs = plan_chunks(dt.datetime(2015, 1, 1), dt.datetime(2015, 3, 15), 32)
-    assert len(cs) == 3 and cs[0][0] == dt.datetime(2015, 1, 1) and cs[-1][1] == dt.datetime(2015, 3, 15)
-    assert plan_chunks(dt.datetime(2015, 1, 1), dt.datetime(2015, 1, 1), 32) == []
+def test_partitions_tile_the_range():
+    def bounds(end):
+        options = {"date_start": "2019-04-01T00:00:00", "date_end": end}
+        return [(p.start, p.end) for p in series_source(fake_transport)(options).reader(None).partitions()]
+
+    got = bounds("2019-06-20T05:00:00")
+    assert len(got) == 3 and got[0][0] == dt.datetime(2019, 4, 1) and got[-1][1] == dt.datetime(2019, 6, 20, 5)
+    assert all(a[1] == b[0] for a, b in zip(got, got[1:], strict=False))
+    assert bounds("2019-04-01T00:00:00") == [] and bounds("2019-03-01T00:00:00") == []
 
 
 def test_source_reads_one_response_per_chunk_and_decodes(spark):
@@ -41,4 +46,4 @@ def test_source_reads_one_response_per_chunk_and_decodes(spark):
     rows = decode.decode_power(power).collect()
     assert sorted((r.network_region, r.fueltech) for r in rows) == [("NSW1", "solar_rooftop")] * 3
     demand = decode.pivot_demand(decode.decode_demand(read("demand"))).collect()
-    assert {(r.demand, r.demand_gross) for r in demand} == {(7900.0, 8300.0)} and len(demand) == 3
+    assert {(r.demand, r.demand_gross) for r in demand} == {(4210.5, 4655.5)} and len(demand) == 3
