@@ -82,8 +82,9 @@ def wkt_is_empty(wkt: Column) -> Column:
 def wkt_rings(wkt: Column) -> Column:
     """Rings of a WKT polygon as arrays of ``struct<x, y>``; null if it cannot be read.
 
-    A vertex that is not two numbers makes the whole polygon unreadable.
+    A vertex that is not two numbers makes the whole polygon unreadable. Any white space counts as a space.
     """
+    wkt = F.regexp_replace(wkt, r"\s+", " ")
     body = F.regexp_extract(wkt, _POLYGON_BODY, 1)
     ring_texts = F.split(body, r"\)\s*,\s*\(")
     vertex_texts = F.transform(ring_texts, lambda r: F.split(r, ","))

@@ -79,7 +79,9 @@ def _cross(a, b):
 
 
 def self_intersecting(staged: DataFrame, edges_per_band: int = 8) -> DataFrame:
-    """``_gid`` of polygons where two non-neighbouring edges of a ring touch, or two rings cross.
+    """Polygons where two non-neighbouring edges of a ring touch, or two rings cross: (_gid, crossed).
+
+    ``crossed`` lists the rings that cross themselves between the ends of two edges, and so enclose an area.
 
     Edges are bucketed into horizontal bands of their polygon (about
     ``edges_per_band`` edges high) and every band an edge spans gets a copy;
@@ -109,7 +111,8 @@ def self_intersecting(staged: DataFrame, edges_per_band: int = 8) -> DataFrame:
     )
     two_rings = (F.col("a.ring") < F.col("b.ring")) & _cross(_Seg("a"), _Seg("b"))
     pairs = a.join(b, (F.col("a._gid") == F.col("b._gid")) & (F.col("a.band") == F.col("b.band"))).where(same_ring | two_rings)
-    return pairs.select(F.col("a._gid").alias("_gid")).distinct()
+    inside = (F.col("a.ring") == F.col("b.ring")) & _cross(_Seg("a"), _Seg("b"))
+    return pairs.groupBy(F.col("a._gid").alias("_gid")).agg(F.collect_set(F.when(inside, F.col("a.ring"))).alias("crossed"))
 
 
 def polygon_rings(df: DataFrame, geom_col: str = "geometry") -> DataFrame:
@@ -128,20 +131,22 @@ def polygon_rings(df: DataFrame, geom_col: str = "geometry") -> DataFrame:
         rings, lambda r: (r[0]["x"] != r[F.size(r) - 1]["x"]) | (r[0]["y"] != r[F.size(r) - 1]["y"])
     )
     few = F.exists(rings, lambda r: F.size(r) < 4)
-    zero = F.exists(rings, lambda r: F.abs(G.ring_signed_area2(r)) <= F.lit(1e-12))
+    flat = F.filter(
+        F.transform(rings, lambda r, i: F.when(F.abs(G.ring_signed_area2(r)) <= F.lit(1e-12), i)), lambda i: i.isNotNull()
+    )
     early = (
         F.when(g.isNull(), "null")
         .when(G.wkt_is_empty(g), "empty")
         .when(F.col("_raw").isNull(), "unparseable")
         .when(open_ring, "open_ring")
         .when(few, "too_few_points")
-        .when(zero, "zero_area")
     )
-    staged = cut_lineage(staged.withColumn("_early", early).drop("_raw"))
-    bad = self_intersecting(staged.where(F.col("_early").isNull())).withColumn("_si", F.lit(True))
-    out = staged.join(bad, "_gid", "left")
-    reason = F.coalesce(F.col("_early"), F.when(F.col("_si"), F.lit("self_intersection")))
-    return out.withColumn("reason", reason).drop("_early", "_si", "_gid")
+    staged = cut_lineage(staged.withColumn("_early", early).withColumn("_flat", F.when(early.isNull(), flat)).drop("_raw"))
+    out = staged.join(self_intersecting(staged.where(F.col("_early").isNull())), "_gid", "left")
+    # The halves of a bow-tie can cancel out in the signed area; a ring that crosses itself still encloses some.
+    no_area = F.size(F.array_except("_flat", F.coalesce("crossed", F.array().cast("array<int>")))) > 0
+    reason = F.coalesce("_early", F.when(no_area, "zero_area").when(F.col("crossed").isNotNull(), "self_intersection"))
+    return out.withColumn("reason", reason).drop("_early", "_flat", "crossed", "_gid")
 
 
 def polygon_validity(areas: DataFrame) -> DataFrame:
