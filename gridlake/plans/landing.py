@@ -9,8 +9,8 @@ derived from stored responses.
 
 A backfill is planned as a DataFrame of chunks, pruned by an anti join
 against what has landed, fetched and written as one CSV per dataset and chunk.
-Completion is recorded only after both files of a chunk exist, so a stopped run
-resumes with the chunks it had not finished.
+Files appear under their names only when they are whole, and a chunk is done once
+both of its files exist, so a stopped run resumes with the chunks it had not finished.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gridlake.operators import decode, planning
 from gridlake.sources import csv_files
+from gridlake.sources.tables import cut_lineage
 
 POWER_COLUMNS = ["interval", "network_region", "fueltech", "power"]
 DEMAND_COLUMNS = ["interval", "network_region", "demand", "demand_gross"]
@@ -75,6 +76,21 @@ def _land(records: DataFrame, chunks: DataFrame, path_col: str, columns: list[st
     )
 
 
+def _land_both(power: DataFrame, demand: DataFrame, targets: DataFrame) -> DataFrame:
+    """Write the power file and the demand file of every target; returns (path, rows) per file."""
+    return _land(power.select("chunk_id", *POWER_COLUMNS), targets, "_pp", POWER_COLUMNS).unionByName(
+        _land(demand.select("chunk_id", *DEMAND_COLUMNS), targets, "_dp", DEMAND_COLUMNS)
+    )
+
+
+def _unfinished(chunks: DataFrame) -> DataFrame:
+    """Chunks that lack one of their files (``_pp``, ``_dp``), looked up by the executors."""
+    named = chunks.select("chunk_id", F.explode(F.array("_pp", "_dp")).alias("path"))
+    written = csv_files.first_lines(named.select("path").distinct()).where("size_bytes > 0").select("path")
+    missing = named.join(written, "path", "left_anti").select("chunk_id").distinct()
+    return chunks.join(missing, "chunk_id", "left_semi")
+
+
 def run_backfill(
     spark: SparkSession,
     request: DataFrame,
@@ -82,61 +98,37 @@ def run_backfill(
     fetch: Fetch,
     landing_root: str,
     listing_root: str = planning.LANDING_BACKFILL_ROOT,
-    manifest: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Plan, prune, fetch and land one backfill request.
 
     ``listing`` holds the landed paths (``path``) under ``listing_root``; files
-    are physically written at ``landing_root`` + that path. With ``manifest``
-    (a Parquet folder), paths recorded by earlier runs count as landed too, and
-    this run's paths are appended once both files of each chunk are written.
-    Returns the one-row summary (total_chunks, skipped, fetched, total_rows)
-    and the new listing rows (``path``) of files landed by this run.
+    are physically written at ``landing_root`` + that path. A chunk whose two
+    files an earlier run wrote there has landed too, so a stopped run goes on
+    with the chunks it had not finished. Returns the one-row summary
+    (total_chunks, skipped, fetched, total_rows) and the new listing rows
+    (``path``) of files landed by this run.
     """
-    if manifest is not None and _readable(spark, manifest):
-        listing = listing.select("path").unionByName(spark.read.parquet(manifest).select("path"))
-    chunks = planning.chunk_ranges(request)
-    marked = planning.mark_landed(chunks, listing, listing_root)
-    pending = marked.where(~(F.col("power_listed") & F.col("demand_listed")))
-    # Fix the pending set before anything lands, so the summary cannot shift under lazy evaluation.
-    pending = pending.select(
-        F.concat_ws("/", "request_id", "chunk_index").alias("chunk_id"), "request_id", "chunk_index", "network_code",
-        "chunk_start", "chunk_end", "power_file", "demand_file",
-    ).cache()
-    total = chunks.count()
+    marked = planning.mark_landed(planning.chunk_ranges(request), listing, listing_root)
+    root = F.lit(landing_root.rstrip("/"))
+    planned = marked.select(
+        F.concat_ws("/", "request_id", "chunk_index").alias("chunk_id"), "network_code", "chunk_start", "chunk_end",
+        (F.col("power_listed") & F.col("demand_listed")).alias("_listed"),
+        planning.backfill_path(F.col("network_code"), F.col("power_file"), listing_root).alias("_pp_rel"),
+        planning.backfill_path(F.col("network_code"), F.col("demand_file"), listing_root).alias("_dp_rel"),
+    ).withColumns({"_pp": F.concat(root, "_pp_rel"), "_dp": F.concat(root, "_dp_rel")})
+    total = planned.count()
+    # Stored before anything lands, so that the pending set cannot shrink while its files appear.
+    pending = cut_lineage(_unfinished(planned.where(~F.col("_listed"))))
     n_pending = pending.count()
-    root = landing_root.rstrip("/")
-    rel_dir = F.concat(F.lit(listing_root.rstrip("/") + "/"), F.lower("network_code"), F.lit("/"))
-    targets = pending.withColumn("_pp_rel", F.concat(rel_dir, "power_file")).withColumn(
-        "_dp_rel", F.concat(rel_dir, "demand_file")
-    ).withColumn("_pp", F.concat(F.lit(root), "_pp_rel")).withColumn("_dp", F.concat(F.lit(root), "_dp_rel"))
     rows_landed = 0
-    new_paths = spark.createDataFrame([], "path string")
     if n_pending:
         power, demand = fetch(pending.select("chunk_id", "network_code", "chunk_start", "chunk_end"))
-        wp = _land(power.select("chunk_id", *POWER_COLUMNS), targets, "_pp", POWER_COLUMNS).collect()
-        wd = _land(demand.select("chunk_id", *DEMAND_COLUMNS), targets, "_dp", DEMAND_COLUMNS).collect()
-        rows_landed = sum(r["rows"] for r in wp) + sum(r["rows"] for r in wd)
-        # Both files of every pending chunk now exist: record them.
-        new_paths = spark.createDataFrame(
-            targets.select(F.explode(F.array("_pp_rel", "_dp_rel")).alias("path")).collect(), "path string"
-        )
-        if manifest is not None:
-            new_paths.write.mode("append").parquet(manifest)
-    pending.unpersist()
+        rows_landed = _land_both(power, demand, pending).agg(F.sum("rows")).first()[0]
     summary = spark.createDataFrame(
         [(total, total - n_pending, n_pending, rows_landed)],
         "total_chunks bigint, skipped bigint, fetched bigint, total_rows bigint",
     )
-    return summary, new_paths
-
-
-def _readable(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return summary, pending.select(F.explode(F.array("_pp_rel", "_dp_rel")).alias("path"))
 
 
 def snapshot_window(run_time: dt.datetime, days: int = 7) -> tuple[dt.datetime, dt.datetime]:
@@ -157,8 +149,8 @@ def land_snapshot(
     stamp = run_time.strftime("%Y%m%d_%H%M%S")
     root = folder.rstrip("/")
     names = {"power": f"power_{stamp}.csv", "demand": f"demand_{stamp}.csv"}
-    existing = {p.rsplit("/", 1)[-1] for p in csv_files.list_files(spark, root).toPandas()["path"]}
-    clash = [n for n in names.values() if n in existing]
+    wanted = spark.createDataFrame([(f"{root}/{name}",) for name in names.values()], "path string")
+    clash = [row.path for row in csv_files.first_lines(wanted).where("size_bytes is not null").collect()]
     if clash:
         raise FileExistsError(f"snapshot files already exist: {clash}")
     chunk = spark.createDataFrame(
