@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlake.operators import clean, demand, quality
 from gridlake.plans import catalog, series
-from gridlake.sources.tables import cut_lineage, new_run_folder, read_table
+from gridlake.sources.tables import cut_lineage, new_run_folder, read_table, touched_partitions
 
 EXPECTATION_LOG = "gold.expectation_log"
 
@@ -167,14 +167,16 @@ def append_new_keys(existing: DataFrame, batch_clean: DataFrame, keys=("interval
 def append_batch(spark: SparkSession, path: str, batch_clean: DataFrame) -> int:
     """Append the batch's unseen keys to the Parquet table at ``path``; returns rows appended.
 
-    The new rows are stored in the checkpoint folder before appending, since
-    the anti join reads the very folder being appended to.
+    The table is partitioned by market month, and only the batch's months are
+    read. The new rows are stored in the checkpoint folder before appending,
+    since the anti join reads the very folder being appended to.
     """
-    existing = spark.read.parquet(path)
-    staged = cut_lineage(append_new_keys(existing, batch_clean).select(*clean.POWER_COLUMNS))
+    batch = batch_clean.withColumn("market_month", F.trunc("market_date", "month"))
+    existing = touched_partitions(spark.read.parquet(path), batch, "market_month")
+    staged = cut_lineage(append_new_keys(existing, batch))
     n = staged.count()
     if n:
-        staged.write.mode("append").parquet(path)
+        staged.write.mode("append").partitionBy("market_month").parquet(path)
     return n
 
 
@@ -195,7 +197,7 @@ def incremental_append(spark: SparkSession, folder: str, cutoff: dt.datetime | N
         cutoff_col = F.lit(cutoff).cast("timestamp")
     path = table_path or f"{new_run_folder(spark, 'incremental')}/power_latest"
     seed = clean.latest_power(clean.clean_power(bronze.where(F.col("landed_at") < cutoff_col)))
-    seed.write.mode("overwrite").parquet(path)
+    seed.withColumn("market_month", F.trunc("market_date", "month")).write.mode("overwrite").partitionBy("market_month").parquet(path)
     batch = clean.clean_power(bronze.where(F.col("landed_at") >= cutoff_col))
     append_batch(spark, path, batch)
     return spark.read.parquet(path).select(*clean.POWER_COLUMNS)

@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,6 +42,17 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def touched_partitions(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Rows of ``table`` in the partitions that ``batch`` has rows for.
+
+    ``column`` partitions the table by day or month. Its values in the batch become literals in the filter, so
+    Spark skips the other partitions while it plans the scan; a join would read them all.
+    """
+    values = [row[0] for row in batch.select(column).distinct().collect()]
+    inside = F.col(column).isin([v for v in values if v is not None])
+    return table.where(inside | F.col(column).isNull() if None in values else inside)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Store ``df`` in the session's checkpoint folder and continue from the stored rows.
 

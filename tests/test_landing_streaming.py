@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlake.plans import landing
 from gridlake.sources import csv_files, landed_csv
+from gridlake.sources.tables import touched_partitions
 from gridlake.streaming import jobs as streaming
 
 U = dt.timezone.utc
@@ -115,16 +116,37 @@ def test_stream_append_is_exactly_once_across_restarts(spark):
     assert streaming.stream_bronze_append(spark, stream(), target, ck).count() == 30
 
 
-def test_backfill_manifest_lets_a_restart_skip_landed_chunks(spark):
-    root = fresh("backfill-manifest")
+def test_backfill_restart_fetches_only_chunks_that_lack_a_file(spark):
+    root = fresh("backfill-restart")
     req = spark.createDataFrame([(1, "NEM", dt.datetime(2015, 1, 1), dt.datetime(2015, 3, 15), 32)],
                                 "request_id bigint, network_code string, range_start timestamp_ntz, range_end timestamp_ntz, max_days int")
     empty = spark.createDataFrame([], "path string")
-    manifest = f"{root}/_manifest"
-    s1, _ = landing.run_backfill(spark, req, empty, _fake_fetch(spark), root, manifest=manifest)
+    s1, _ = landing.run_backfill(spark, req, empty, _fake_fetch(spark), root)
     assert s1.first().fetched == 3
-    s2, _ = landing.run_backfill(spark, req, empty, _fake_fetch(spark), root, manifest=manifest)
+    s2, _ = landing.run_backfill(spark, req, empty, _fake_fetch(spark), root)
     assert (s2.first().skipped, s2.first().fetched) == (3, 0)
+    # As if the run had stopped before the demand file of the second chunk.
+    os.remove(f"{root}/data/landing/backfill/nem/demand_20150202_20150306.csv")
+    s3, new = landing.run_backfill(spark, req, empty, _fake_fetch(spark), root)
+    assert (s3.first().skipped, s3.first().fetched, s3.first().total_rows) == (2, 1, 2)
+    assert {r.path.rsplit("/", 1)[-1] for r in new.collect()} == {"power_20150202_20150306.csv", "demand_20150202_20150306.csv"}
+
+
+def _scanned_partitions(df):
+    """What the scans of a plan filter their partitions by."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "PartitionFilters: [" in line and "PartitionFilters: []" not in line]
+
+
+def test_only_partitions_that_a_batch_touches_are_read(spark):
+    path = f"{fresh('touched')}/t"
+    rows = spark.range(40).select("id", F.expr("date_add(date'2015-01-01', cast(id % 4 as int))").alias("day"))
+    rows.write.partitionBy("day").parquet(path)
+    touched = touched_partitions(spark.read.parquet(path), rows.where("id in (1, 5, 2)"), "day")
+    assert _scanned_partitions(touched)
+    assert {r.id % 4 for r in touched.collect()} == {1, 2} and touched.count() == 20
+    nothing = touched_partitions(spark.read.parquet(path), rows.where("id < 0"), "day")
+    assert nothing.count() == 0
 
 
 def test_csv_sink_files_hold_each_responses_records(spark, folder):
