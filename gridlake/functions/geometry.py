@@ -225,6 +225,27 @@ def point_on_ring(ring: Column, px: Column, py: Column, tol: float = 1e-3) -> Co
     )
 
 
+def passes_through(ring: Column, other: Column) -> Column:
+    """Closed ring ``other`` has parts inside and parts outside ``ring``, given that no two edges cross between their ends.
+
+    Each edge of ``other`` is cut where vertices of ``ring`` lie on it. A piece is then inside, outside or on
+    ``ring`` as a whole, and its middle tells which.
+    """
+
+    def middles(i):
+        ax, ay, bx, by = other[i]["x"], other[i]["y"], other[i + 1]["x"], other[i + 1]["y"]
+        dx, dy = bx - ax, by - ay
+        met = F.filter(ring, lambda p: (_orient(ax, ay, bx, by, p["x"], p["y"]) == 0) & _on_segment(ax, ay, bx, by, p["x"], p["y"]))
+        shares = F.transform(met, lambda p: ((p["x"] - ax) * dx + (p["y"] - ay) * dy) / (dx * dx + dy * dy))
+        cuts = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), shares)))
+        centres = F.zip_with(F.slice(cuts, 1, F.size(cuts) - 1), F.slice(cuts, 2, F.size(cuts) - 1), lambda s, t: (s + t) / 2)
+        return F.transform(centres, lambda t: F.struct((ax + t * dx).alias("x"), (ay + t * dy).alias("y")))
+
+    points = F.flatten(F.transform(F.sequence(F.lit(0), F.size(other) - 2), middles))
+    off_ring = F.filter(points, lambda p: ~point_on_ring(ring, p["x"], p["y"], 1e-12))
+    return F.size(F.array_distinct(F.transform(off_ring, lambda p: point_in_ring(ring, p["x"], p["y"])))) > 1
+
+
 def _near_segment(a, b, px, py, tol):
     ax, ay, bx, by = a["x"], a["y"], b["x"], b["y"]
     dx, dy = bx - ax, by - ay

@@ -109,10 +109,16 @@ def self_intersecting(staged: DataFrame, edges_per_band: int = 8) -> DataFrame:
         & ~((F.col("a.i") == 0) & (F.col("b.i") == F.col("a.m") - 1))
         & _touch(_Seg("a"), _Seg("b"))
     )
-    two_rings = (F.col("a.ring") < F.col("b.ring")) & _cross(_Seg("a"), _Seg("b"))
+    two_rings = (F.col("a.ring") < F.col("b.ring")) & _touch(_Seg("a"), _Seg("b"))
     pairs = a.join(b, (F.col("a._gid") == F.col("b._gid")) & (F.col("a.band") == F.col("b.band"))).where(same_ring | two_rings)
-    inside = (F.col("a.ring") == F.col("b.ring")) & _cross(_Seg("a"), _Seg("b"))
-    return pairs.groupBy(F.col("a._gid").alias("_gid")).agg(F.collect_set(F.when(inside, F.col("a.ring"))).alias("crossed"))
+    met = pairs.groupBy(F.col("a._gid").alias("_gid"), F.col("a.ring").alias("ring"), F.col("b.ring").alias("other")).agg(
+        F.max(_cross(_Seg("a"), _Seg("b"))).alias("between_ends")
+    )
+    # Two rings may touch. They cross if edges cross between their ends, or if one passes through the other at a vertex.
+    one_ring = F.col("ring") == F.col("other")
+    through = G.passes_through(F.col("rings")[F.col("ring")], F.col("rings")[F.col("other")])
+    bad = met.join(staged.select("_gid", "rings"), "_gid").where(F.when(one_ring | F.col("between_ends"), True).otherwise(through))
+    return bad.groupBy("_gid").agg(F.collect_set(F.when(one_ring & F.col("between_ends"), F.col("ring"))).alias("crossed"))
 
 
 def polygon_rings(df: DataFrame, geom_col: str = "geometry") -> DataFrame:

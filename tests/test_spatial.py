@@ -27,6 +27,11 @@ from gridlake.sources.tables import read_table
     ("POLYGON\n((0 0,\t1 0,\n1\t1, 0 1,\r\n0 0))", None),
     ("polygon((0 0, 1 0, 1 1, 1 1, 0 1, 0 0))", None),
     ("POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1))", None),
+    # The hole leaves the outline through its own corners, which lie on the edge.
+    ("POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 4 1, 5 2, 4 3, 1 3, 1 1))", "self_intersection"),
+    # It touches the edge with a corner, or runs along it, and stays inside.
+    ("POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 4 2, 1 3, 1 1))", None),
+    ("POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 4 1, 4 3, 1 3, 1 1))", None),
 ])
 def test_validity_reasons(spark, wkt, reason):
     df = spark.createDataFrame([("0001", "2021", wkt)], "postcode string, edition string, geometry string")
