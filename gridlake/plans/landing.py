@@ -3,9 +3,8 @@
 Fetching is injected: ``fetch(chunks)`` takes a DataFrame of chunks
 (``chunk_id``, ``network_code``, ``chunk_start``, ``chunk_end``, naive market
 time) and returns ``(power, demand)`` record DataFrames carrying ``chunk_id``
-plus the declared landing columns. The series API client plugs in there as a
-Spark data source with one input partition per chunk; tests plug in records
-derived from stored responses.
+plus the declared landing columns. ``series_fetch(transport)`` makes one that
+asks the series API from the tasks; stored responses can stand in for it.
 
 A backfill is planned as a DataFrame of chunks, pruned by an anti join
 against what has landed, fetched and written as one CSV per dataset and chunk.
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.operators import decode, planning
-from gridlake.sources import csv_files
+from gridlake.sources import csv_files, series_api
 from gridlake.sources.tables import cut_lineage
 
 POWER_COLUMNS = ["interval", "network_region", "fueltech", "power"]
@@ -30,6 +29,33 @@ DEMAND_COLUMNS = ["interval", "network_region", "demand", "demand_gross"]
 Fetch = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
+def series_fetch(transport: Callable[[dict], dict], interval: str = "1h", at_once: int = 8) -> Fetch:
+    """A ``fetch`` that asks the series API: one request per chunk and dataset, ``at_once`` of them at a time.
+
+    ``transport`` sends one request and returns its response, as for :func:`gridlake.sources.series_api.series_source`.
+    """
+
+    def fetch(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+        dealt = chunks.repartition(at_once, "chunk_id")
+
+        def responses(dataset: str) -> DataFrame:
+            def data(network, start, end):
+                return series_api.ask(transport, dataset, network, interval, start, end)[1]
+
+            # Marked as not deterministic, so that Spark sends no request twice for one row.
+            sent = F.udf(data, series_api.DATA_TYPE).asNondeterministic()
+            return dealt.select(
+                F.col("chunk_id").alias("response_id"), F.lit(dataset).alias("dataset"), F.lit(interval).alias("resolution"),
+                F.current_timestamp().alias("requested_at"), sent("network_code", "chunk_start", "chunk_end").alias("data"),
+            )
+
+        power = decode.decode_power(responses("power"))
+        demand = decode.pivot_demand(decode.decode_demand(responses("demand")))
+        return power.withColumnRenamed("response_id", "chunk_id"), demand.withColumnRenamed("response_id", "chunk_id")
+
+    return fetch
+
+
 def csv_sink(responses: DataFrame, out_folder: str) -> DataFrame:
     """Write each power response's decoded records to ``power_{response_id}.csv`` in response order.
 

@@ -38,6 +38,26 @@ DATASETS = {
 MAX_DAYS = 32
 
 
+#: Type of the ``data`` column of a response.
+DATA_TYPE = RESPONSE_SCHEMA.partition(" data ")[2]
+
+
+def ask(transport: Callable[[dict], dict], dataset: str, network: str, interval: str, start: dt.datetime, end: dt.datetime):
+    """Send one request for ``dataset`` in [start, end); returns the response and its ``data`` as rows."""
+    spec = DATASETS[dataset]
+    response = transport({
+        "network_code": network, "metrics": list(spec["metrics"]), "interval": interval,
+        "date_start": start, "date_end": end,
+        "primary_grouping": spec["grouping"][0],
+        "secondary_grouping": spec["grouping"][1] if len(spec["grouping"]) > 1 else None,
+    }) or {}
+    return response, [
+        (s.get("metric"), [(r.get("name"), [(p.get("timestamp"), p.get("value")) for p in r.get("data") or []])
+                           for r in s.get("results") or []])
+        for s in response.get("data") or []
+    ]
+
+
 class ChunkPartition(InputPartition):
     """One request: a half-open market-time range."""
 
@@ -70,20 +90,8 @@ def series_source(transport: Callable[[dict], dict], source_name: str = "gridlak
             return [ChunkPartition(k, *pair) for k, pair in enumerate(itertools.pairwise(bounds))]
 
         def read(self, partition: ChunkPartition):
-            spec = DATASETS[self.dataset]
-            request = {
-                "network_code": self.network, "metrics": list(spec["metrics"]), "interval": self.interval,
-                "date_start": partition.start, "date_end": partition.end,
-                "primary_grouping": spec["grouping"][0],
-                "secondary_grouping": spec["grouping"][1] if len(spec["grouping"]) > 1 else None,
-            }
             requested_at = dt.datetime.now(dt.timezone.utc)
-            response = transport(request) or {}
-            data = [
-                (s.get("metric"), [(r.get("name"), [(p.get("timestamp"), p.get("value")) for p in r.get("data") or []])
-                                   for r in s.get("results") or []])
-                for s in response.get("data") or []
-            ]
+            response, data = ask(transport, self.dataset, self.network, self.interval, partition.start, partition.end)
             yield (response.get("response_id", partition.index), self.dataset, self.network, partition.start,
                    partition.end, self.interval, requested_at, data)
 

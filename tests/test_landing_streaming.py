@@ -55,10 +55,14 @@ def test_strict_checks_fail_swapped_header_and_empty_keys(spark):
         f.write("interval,network_region,demand_gross,demand\n2015-01-01T00:00:00+10:00,NSW1,2,1\n")
     with open(f"{root}/demand_c.csv", "w") as f:
         f.write("interval,network_region,demand,demand_gross\n,NSW1,1,2\n")
+    with open(f"{root}/demand_d.csv", "w") as f:
+        f.write("interval,network_region,demand,demand_gross,note\n2015-01-01T00:00:00+10:00,NSW1,1,2,x\n")
+    open(f"{root}/demand_e.csv", "w").close()
     res = {os.path.basename(r.source_file): (r.header_ok, r.data_lines, r.bad_key_lines, r.status)
            for r in landed_csv.strict_file_checks(spark, f"{root}/demand_*.csv", "demand").collect()}
     assert res == {"demand_a.csv": (True, 2, 0, "pass"), "demand_b.csv": (False, 1, 0, "fail"),
-                   "demand_c.csv": (True, 1, 1, "fail")}
+                   "demand_c.csv": (True, 1, 1, "fail"), "demand_d.csv": (False, 1, 0, "fail"),
+                   "demand_e.csv": (False, 0, 0, "fail")}
     loaded = landed_csv.strict_scan(spark, f"{root}/demand_*.csv", "demand")
     assert {os.path.basename(r._source_file) for r in loaded.collect()} == {"demand_a.csv"}
 

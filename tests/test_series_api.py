@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from gridlake.operators import decode
+from gridlake.plans import landing
 from gridlake.sources.series_api import series_source
 
 
@@ -33,6 +35,30 @@ def test_partitions_tile_the_range():
     assert bounds("2019-04-01T00:00:00") == [] and bounds("2019-03-01T00:00:00") == []
 
 
+def test_backfill_asks_once_for_each_unfinished_chunk_and_dataset(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def counted(request):
+        (calls / uuid.uuid4().hex).write_text(f"{request['metrics'][0]} {request['date_start']:%Y%m%d}")
+        return fake_transport(request)
+
+    asked = lambda: sorted(f.read_text() for f in calls.iterdir())
+    request = spark.createDataFrame([(7, "NEM", dt.datetime(2019, 4, 1), dt.datetime(2019, 6, 20), 32)],
+                                    "request_id bigint, network_code string, range_start timestamp_ntz, range_end timestamp_ntz, max_days int")
+    nothing = spark.createDataFrame([], "path string")
+
+    def run():
+        return landing.run_backfill(spark, request, nothing, landing.series_fetch(counted), str(tmp_path / "landed"))[0].first()
+
+    assert (run().fetched, len(asked()), len(set(asked()))) == (3, 6, 6)
+    written = sorted((tmp_path / "landed").rglob("power_*.csv"))
+    assert written[0].read_text().splitlines() == ["interval,network_region,fueltech,power", "2019-04-01T00:00:00+10:00,NSW1,solar_rooftop,311.7"]
+    written[1].unlink()
+    again = run()
+    assert (again.skipped, again.fetched, again.total_rows, len(asked())) == (2, 1, 2, 8)
+
+
 def test_source_reads_one_response_per_chunk_and_decodes(spark):
     src = series_source(fake_transport, "gridlake_series_test")
     spark.dataSource.register(src)
