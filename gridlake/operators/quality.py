@@ -66,12 +66,18 @@ def demand_rules(action: str = "warn") -> list[Expectation]:
     ]
 
 
+def rule_metrics(rules: Sequence[Expectation]) -> list[Column]:
+    """Aggregates over a table: its rows (``_rows``) and each rule's violations (``_v0``, ``_v1`` and so on)."""
+    return [F.count(F.lit(1)).alias("_rows")] + [F.count_if(~r.holds()).alias(f"_v{i}") for i, r in enumerate(rules)]
+
+
 def expectation_counts(df: DataFrame, rules: Sequence[Expectation], table_name: str) -> DataFrame:
     """One row per rule: table_name, rule, rows, violations, action (one scan for all rules)."""
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count_if(~r.holds()).alias(f"_v{i}") for i, r in enumerate(rules)
-    ]
-    wide = df.agg(*aggs)
+    return metrics_by_rule(df.agg(*rule_metrics(rules)), rules, table_name)
+
+
+def metrics_by_rule(wide: DataFrame, rules: Sequence[Expectation], table_name: str) -> DataFrame:
+    """The single row of :func:`rule_metrics` as one row per rule."""
     entries = [
         F.struct(F.lit(r.name).alias("rule"), F.col(f"_v{i}").alias("violations"), F.lit(r.action).alias("action"))
         for i, r in enumerate(rules)
@@ -111,14 +117,18 @@ def expectation_report(power_bronze: DataFrame, demand_bronze: DataFrame, action
 
 
 def duplicate_key_report(clean_p: DataFrame) -> DataFrame:
-    """Power keys landed more than once, across how many files, and whether readings conflict."""
+    """Power keys landed more than once, across how many files, and whether readings conflict.
+
+    Distinct counts copy every row they see, so they see only the rows of repeated keys.
+    """
     keys = ["interval_start", "network_region", "fueltech"]
-    g = clean_p.groupBy(*keys).agg(
+    repeated = clean_p.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(*keys)
+    g = clean_p.join(repeated, keys, "left_semi").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("source_file").alias("files"),
         F.count_distinct("power_mw").alias("distinct_values"),
         F.max(F.col("power_mw").isNull()).alias("has_null"),
-    ).where(F.col("rows") > 1)
+    )
     return g.withColumn(
         "conflicting", (F.col("distinct_values") > 1) | (F.col("has_null") & (F.col("distinct_values") == 1))
     )

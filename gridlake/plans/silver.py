@@ -76,19 +76,25 @@ def _build(spark, bronze, job, classify_rules, table_name, cleaner, latest_fn, t
     start = catalog.utc_now()
     rows_in = rows_out = 0
     try:
-        report = quality.expectation_counts(bronze, classify_rules, table_name)
-        _log_expectations(spark, report, start)
-        # warn: counts only; drop: remove violating rows; fail: stop before anything is written.
+        # warn: counts only; drop: remove violating rows; fail: stop before anything is written, so count first.
+        # Otherwise the rules are counted while the quarantine is written.
+        count_first = any(r.action == "fail" for r in classify_rules)
+        if count_first:
+            _log_expectations(spark, quality.expectation_counts(bronze, classify_rules, table_name), start)
         allowed = quality.enforce(bronze, classify_rules, spark.table(EXPECTATION_LOG).where(
-            (F.col("run_at") == F.lit(start).cast("timestamp")) & (F.col("table_name") == table_name)))
-        obs_q = Observation()
-        catalog.overwrite_table(quarantine_fn(bronze).observe(obs_q, F.count(F.lit(1)).alias("n")), quarantine_tbl)
+            (F.col("run_at") == F.lit(start).cast("timestamp")) & (F.col("table_name") == table_name)
+        ) if count_first else None)
+        seen = Observation()
+        catalog.overwrite_table(quarantine_fn(bronze.observe(seen, *quality.rule_metrics(classify_rules))), quarantine_tbl)
+        rows_in = seen.get["_rows"]
+        if not count_first:
+            counts = spark.createDataFrame([tuple(seen.get.values())], ", ".join(f"{name} bigint" for name in seen.get))
+            _log_expectations(spark, quality.metrics_by_rule(counts, classify_rules, table_name), start)
         obs = Observation()
         out = latest_fn(cleaner(allowed)).withColumn("market_month", F.trunc("market_date", "month"))
         out = out.observe(obs, F.count(F.lit(1)).alias("n"))
         catalog.overwrite_table(out, target, partition_by=["market_month"])
         rows_out = int(obs.get["n"])
-        rows_in = int(report.select("rows").first()[0])
         catalog.set_comments(spark, target, comments)
         catalog.set_comments(spark, quarantine_tbl, {None: f"Rows of {table_name} set aside by cleaning, with the reason."})
         catalog.append_run_log(spark, catalog.run_log_row(spark, job, start, catalog.utc_now(), rows_in, rows_out, "success"))
