@@ -62,15 +62,15 @@ def page_text(headers: list[tuple[str, str]], body: bytes) -> str:
 
 def _record(kind: str, source: dict, content_type: str, block: bytes, more: list[tuple[str, str]]) -> tuple:
     record_id = f"<urn:uuid:{uuid.uuid5(_NAMESPACE, f'{source["record_id"]} {kind}')}>"
-    uri, date = source["target_uri"], source["record_date"]
+    uri, date, block_digest = source["target_uri"], source["record_date"], digest(block)
     fields = [
         ("WARC-Type", kind), ("WARC-Record-ID", record_id), ("WARC-Date", date), ("WARC-Target-URI", uri),
-        ("WARC-Refers-To", source["record_id"]), *more, ("WARC-Block-Digest", digest(block)),
+        ("WARC-Refers-To", source["record_id"]), *more, ("WARC-Block-Digest", block_digest),
         ("Content-Type", content_type), ("Content-Length", str(len(block))),
     ]
     head = "".join(f"{k}: {' '.join(str(v).split())}\r\n" for k, v in fields if v is not None)
     record = b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
-    return source["record_id"], record_id, kind, uri, date, content_type, source["record_id"], date, block, digest(block), record
+    return source["record_id"], record_id, kind, uri, date, content_type, source["record_id"], date, block, block_digest, record
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
