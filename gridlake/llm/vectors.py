@@ -25,33 +25,39 @@ RECALL = 0.97
 KEY_ROWS = 256
 
 
-def learn_codes(sample: np.ndarray, rotations: int, turns: int = 30) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Rotations (dimension by bits), each with the medians that balance its bits.
+def learn_codes(sample: np.ndarray, width: int, tables: int, turns: int = 30) -> tuple[np.ndarray, np.ndarray]:
+    """Directions (dimension, tables, bits of a key), and the medians along them that balance the bits.
 
-    Every turn takes the signs as given and finds the rotation that brings the vectors closest to them.
+    Every turn takes the signs as given and finds the rotation that brings the vectors closest to them. Rotations are
+    added until all tables have keys. A sample that spans fewer axes than a key has bits gets shorter keys.
     """
     mean = sample.mean(axis=0)
-    _, _, axes = np.linalg.svd(sample - mean, full_matrices=False)
-    axes = axes[:64].T
+    _, spread, axes = np.linalg.svd(sample - mean, full_matrices=False)
+    axes = axes[spread > 1e-9][:64].T
+    width = min(width, axes.shape[1])
+    if not width:
+        return np.zeros((sample.shape[1], 1, 0)), np.zeros((1, 0))
     low, found = (sample - mean) @ axes, []
-    for seed in range(rotations):
+    per_rotation = axes.shape[1] // width
+    for seed in range(math.ceil(tables / per_rotation)):
         turn, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1],) * 2))
         for _ in range(turns):
             left, _, right = np.linalg.svd(np.where(low @ turn >= 0, 1.0, -1.0).T @ low)
             turn = (left @ right).T
-        found.append((axes @ turn, np.median(sample @ axes @ turn, axis=0)))
-    return found
+        found.append((axes @ turn)[:, : per_rotation * width])
+    directions = np.hstack(found)[:, : tables * width]
+    return directions.reshape(-1, tables, width), np.median(sample @ directions, axis=0).reshape(tables, width)
 
 
-def plan_tables(rows: int, bits: int, threshold: float) -> tuple[int, int, int]:
-    """Bits of a key, tables, and rotations to cut them from.
+def plan_tables(rows: int, bits: int, threshold: float) -> tuple[int, int]:
+    """Bits of a key, and tables.
 
-    Keys grow with the number of rows, so that the rows per key do not, and tables are added to keep the recall.
+    Keys grow with the number of rows, so that the rows per key do not, and tables are added to keep the recall. Few
+    rows share one key, and all their pairs are compared.
     """
-    width = min(bits, max(4, math.ceil(math.log2(max(2, rows) / KEY_ROWS)) if rows > KEY_ROWS else 4), 32)
+    width = min(bits, max(4, math.ceil(math.log2(rows / KEY_ROWS))), 32) if rows > KEY_ROWS else 0
     agree = (1 - math.acos(threshold) / math.pi) ** width
-    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - agree)) if agree < 1 else 1
-    return width, tables, math.ceil(tables / (bits // width))
+    return width, math.ceil(math.log(1 - RECALL) / math.log(1 - agree)) if agree < 1 else 1
 
 
 def _usable(vector: str):
@@ -103,10 +109,8 @@ def _compare(groups: DataFrame, total: int, threshold: float) -> DataFrame:
     padded = lambda values: np.stack([np.pad(np.asarray(v, float), (0, dimension - len(v))) for v in values])
     unit = lambda x: x / np.abs(x).max(axis=1, keepdims=True) / np.linalg.norm(x / np.abs(x).max(axis=1, keepdims=True), axis=1, keepdims=True)
     sample = groups.orderBy(F.xxhash64("first_id"), "first_id").limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    width, tables, rotations = plan_tables(total, min(dimension, 64), threshold)
-    codes = learn_codes(unit(padded(sample)), rotations)
-    per_rotation = codes[0][0].shape[1] // width
-    tables = min(tables, len(codes) * per_rotation)
+    directions, middles = learn_codes(unit(padded(sample)), *plan_tables(total, min(dimension, 64), threshold))
+    _, tables, width = directions.shape
 
     def keys(frames):
         """The keys of each vector in all tables; vectors of another length get other keys."""
@@ -114,8 +118,8 @@ def _compare(groups: DataFrame, total: int, threshold: float) -> DataFrame:
             if not len(frame):
                 continue
             x = unit(padded(frame["embedding"]))
-            bits = np.hstack([((x @ turn) >= middle)[:, : per_rotation * width] for turn, middle in codes])
-            values = bits.reshape(len(x), -1, width)[:, :tables] @ (1 << np.arange(width, dtype=np.int64))
+            bits = (x @ directions.reshape(dimension, tables * width)).reshape(len(x), tables, width) >= middles
+            values = bits @ (1 << np.arange(width, dtype=np.int64))
             lengths = frame["embedding"].map(len).to_numpy()[:, None]
             yield pd.DataFrame(
                 {

@@ -6,6 +6,7 @@ import gzip
 import json
 
 import numpy as np
+import pytest
 
 from gridlake.llm import chat, extraction, vectors, warc
 from gridlake.llm.labelled_pages import labelled_pages
@@ -49,6 +50,21 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].component_id == 0 for i in range(300, 310))
 
 
+@pytest.mark.parametrize("distinct", [2, 3, 5])
+def test_few_distinct_vectors_are_all_linked(spark, distinct):
+    near = np.eye(distinct, 16) * 0.1 + np.eye(1, 16, 15)
+    rows = [(i, near[i % distinct].tolist()) for i in range(3 * distinct)]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(3 * distinct - 1, 0)}
+
+
+def test_every_table_has_keys_when_the_sample_spans_few_axes():
+    sample = np.random.default_rng(1).normal(size=(6, 16))
+    assert vectors.learn_codes(sample, 4, 5)[0].shape == (16, 5, 4)
+    assert vectors.learn_codes(sample[:3], 4, 5)[0].shape == (16, 5, 2)
+    assert vectors.learn_codes(sample[:1], 4, 5)[0].shape == (16, 1, 0)
+
+
 def test_held_out_pages_are_labelled_right():
     weights, moves = extraction.model()
     favour = (weights[:, 1] - weights[:, 0]).tolist()
