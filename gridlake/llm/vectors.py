@@ -25,6 +25,20 @@ RECALL = 0.97
 KEY_ROWS = 256
 
 
+def thinned(sample: np.ndarray, threshold: float, rows: int = 512) -> np.ndarray:
+    """One vector of each group of near-duplicates: those less than ``threshold`` from all that were taken before."""
+    taken = sample[:0]
+    for start in range(0, len(sample), rows):
+        part = sample[start : start + rows]
+        part = part[~(part @ taken.T >= threshold).any(axis=1)]
+        near, free = part @ part.T >= threshold, np.ones(len(part), bool)
+        for i in range(len(part)):
+            if free[i]:
+                free[i + 1 :] &= ~near[i, i + 1 :]
+        taken = np.vstack([taken, part[free]])
+    return taken
+
+
 def learn_codes(sample: np.ndarray, width: int, tables: int, turns: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Directions (dimension, tables, bits of a key), and the medians along them that balance the bits.
 
@@ -109,7 +123,8 @@ def _compare(groups: DataFrame, total: int, threshold: float) -> DataFrame:
     padded = lambda values: np.stack([np.pad(np.asarray(v, float), (0, dimension - len(v))) for v in values])
     unit = lambda x: x / np.abs(x).max(axis=1, keepdims=True) / np.linalg.norm(x / np.abs(x).max(axis=1, keepdims=True), axis=1, keepdims=True)
     sample = groups.orderBy(F.xxhash64("first_id"), "first_id").limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    directions, middles = learn_codes(unit(padded(sample)), *plan_tables(total, min(dimension, 64), threshold))
+    # A large group of near-duplicates would draw the medians into itself, and they would part its members.
+    directions, middles = learn_codes(thinned(unit(padded(sample)), threshold), *plan_tables(total, min(dimension, 64), threshold))
     _, tables, width = directions.shape
 
     def keys(frames):

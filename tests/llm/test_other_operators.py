@@ -58,6 +58,20 @@ def test_few_distinct_vectors_are_all_linked(spark, distinct):
     assert {(r.n_links, r.component_id) for r in got} == {(3 * distinct - 1, 0)}
 
 
+@pytest.mark.parametrize("part", [3, 2])
+def test_a_large_group_of_near_copies_stays_together(spark, monkeypatch, part):
+    monkeypatch.setattr(vectors, "KEY_ROWS", 1)  # keys as long as those of a much larger table
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(1500, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    group = 1500 // part
+    x[:group] = x[-1] + 0.295 * x[:group]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum() - len(x)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert 0.9 * links <= vectors.near_vectors(rows).agg({"n_links": "sum"}).first()[0] <= links
+
+
 def test_every_table_has_keys_when_the_sample_spans_few_axes():
     sample = np.random.default_rng(1).normal(size=(6, 16))
     assert vectors.learn_codes(sample, 4, 5)[0].shape == (16, 5, 4)
