@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import bpe, chat, extraction, matrices, minhash, packing, quality, repeats, vectors
+from gridlake.llm import bpe, chat, extraction, matrices, minhash, packing, privacy, quality, repeats, vectors
 from gridlake.sources.tables import read_table
 
 
@@ -72,3 +72,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_id_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed rows of 2048 token ids."""
     return matrices.packed_matrices(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, counted by kind, and the terms that reveal it."""
+    found = privacy.find_personal_data(read_table(spark, folder, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
