@@ -18,8 +18,9 @@ from gridlake.llm.linking import components, in_blocks
 from gridlake.llm.storage import stored
 
 SHINGLE = 5
-#: A pair at a similarity of 0.8 shares none of 16 bands of 4 with a probability of 0.0002.
-BANDS, BAND_PLACES = 16, 4
+#: A pair at a similarity of 0.8 shares none of 32 bands of 6 with a probability of 0.00006, and one at 0.3 shares any
+#: with a probability of 0.02.
+BANDS, BAND_PLACES = 32, 6
 PLACES = BANDS * BAND_PLACES
 #: Shingles that are compared at once, over all texts of a task.
 COLUMNS = 4096
@@ -203,7 +204,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             ["band", "key"],
         )
     )
-    banded = bands.select("doc_id").distinct()
+    # Spark knows the size of a stored table, and shuffles the texts only if the ids are too many to broadcast.
+    banded = stored(bands.select("doc_id").distinct())
     units = stored(docs.select("doc_id", "text").join(banded, "doc_id", "left_semi").mapInPandas(_multisets, "doc_id long, units binary"))
     pairs = bands.where("doc_id <> least").select("least", "doc_id").distinct()
 

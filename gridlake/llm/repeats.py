@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridlake.llm.hashing import Substrings, in_batches, joined
 
@@ -208,42 +209,49 @@ def _repeated(length: int):
     return compare
 
 
-def _without(docs: pa.Table, covers: pa.Table) -> pa.Table:
+def _without(schema: pa.Schema, whole_characters: bool):
     """Join the covered stretches of each document into spans, and drop them from its bytes."""
-    ids, texts = _bytes(docs)
-    doc, start, end = (np.frombuffer(b"".join(covers[c].to_pylist()), np.int64) for c in "abc")
-    order = np.lexsort((start, doc))
-    doc, start, end = doc[order], start[order], end[order]
-    kept, spans = [], []
-    for doc_id, text in zip(ids, texts, strict=True):
-        mine, at = [], 0
-        for s, e in zip(*(v[slice(*np.searchsorted(doc, [doc_id, doc_id + 1]))].tolist() for v in (start, end)), strict=True):
-            if mine and s <= mine[-1]["end"]:
-                mine[-1]["end"] = max(mine[-1]["end"], e)
-            else:
-                mine.append({"start": s, "end": e})
-        pieces = []
-        for span in mine:
-            pieces.append(text[at : span["start"]])
-            at = span["end"]
-        kept.append(b"".join([*pieces, text[at:]]))
-        spans.append(mine)
-    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    return pa.Table.from_arrays(
-        [pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, pa.list_(span))],
-        names=["doc_id", "n_bytes", "kept", "removed"],
-    )
-
-
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+
+    def cut(docs: pa.Table, covers: pa.Table) -> pa.Table:
+        ids, texts = _bytes(docs)
+        doc, start, end = (np.frombuffer(b"".join(covers[c].to_pylist()), np.int64) for c in "abc")
+        order = np.lexsort((start, doc))
+        doc, start, end = doc[order], start[order], end[order]
+        kept, spans = [], []
+        for doc_id, text in zip(ids, texts, strict=True):
+            mine, at = [], 0
+            for s, e in zip(*(v[slice(*np.searchsorted(doc, [doc_id, doc_id + 1]))].tolist() for v in (start, end)), strict=True):
+                if mine and s <= mine[-1]["end"]:
+                    mine[-1]["end"] = max(mine[-1]["end"], e)
+                else:
+                    mine.append({"start": s, "end": e})
+            pieces = []
+            for span in mine:
+                pieces.append(text[at : span["start"]])
+                at = span["end"]
+            pieces.append(text[at:])
+            if whole_characters and mine:
+                pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
+            kept.append(b"".join(pieces))
+            spans.append(mine)
+        found = {"n_bytes": [len(t) for t in texts], "kept": kept, "removed": spans}
+        columns = [pa.array(found[f.name], f.type) if f.name in found else docs[f.name] for f in schema]
+        return pa.Table.from_arrays(columns, names=schema.names)
+
+    return cut
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """Drop each byte of ``docs`` (doc_id, text) under a string of ``length`` bytes that a smaller doc_id has too.
 
-    Returns a row per document: doc_id, n_bytes, kept (the remaining bytes, which may cut a character) and
-    removed (start and end of each maximal removed run). Texts are UTF-8, and a null text is empty. Matches never
-    cross documents, strings are judged on the input, and repeats within one document stay. ``doc_id`` must name
-    one text; a row repeated as a whole gets the same result each time. ``length`` is 24 or more.
+    Returns a row per document: doc_id, n_bytes, kept (the remaining bytes), removed (start and end of each maximal
+    removed run) and others, a struct of the row's other columns, if it has any. A removed run may cut a character
+    in two; with ``whole_characters``, kept leaves out what remains of it. Texts are UTF-8, and a null text is empty.
+    Matches never cross documents, strings are judged on the input, and repeats within one document stay. ``doc_id``
+    must name one text; a row repeated as a whole gets the same result each time. ``length`` is 24 or more.
     """
-    docs = docs.select("doc_id", "text")
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
+    docs = docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = total // GROUP_BYTES + 1
     grouped = docs.withColumn("doc_group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
@@ -251,5 +259,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     stretches = grouped.groupBy("doc_group").cogroup(anchors.groupBy("target")).applyInArrow(_stretches(groups, length), _PARTS)
     covers = stretches.groupBy("target").applyInArrow(_repeated(length), _PARTS)
     # The texts are shuffled once: both steps that read them by group use the same exchange.
-    result = "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
-    return grouped.groupBy("doc_group").cogroup(covers.groupBy("target")).applyInArrow(_without, result)
+    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    fields = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()), ("removed", span)]
+    schema = pa.schema([*fields, *([("others", pa.null())] if others else [])])
+    found = StructType.fromDDL("doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
+    result = StructType([*found, *(f for f in docs.schema if f.name == "others")])
+    return grouped.groupBy("doc_group").cogroup(covers.groupBy("target")).applyInArrow(_without(schema, whole_characters), result)
