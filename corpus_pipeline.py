@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from gridlake.llm.jobs import trusted_documents
 from gridlake.llm.minhash import near_duplicates
 from gridlake.llm.packing import pack_documents
-from gridlake.llm.quality import quality_verdicts
+from gridlake.llm.quality import document_verdicts
 from gridlake.llm.repeats import remove_repeats
 from gridlake.llm.storage import stored
 from gridlake.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return quality_verdicts(docs, trusted_documents(spark, folder)).where("kept").select(docs.columns)
+    """Drop documents that fail the quality rules. Null texts fail, and so do rows without a doc_id."""
+    kept = document_verdicts(docs, trusted_documents(spark, folder)).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,12 +28,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; a character cut in two goes as a whole.
 
-    Every document stays, with an empty text if nothing of it is left, and n_chars follows the text.
+    Every document stays, with an empty text if nothing of it is left, and n_chars follows the text. A null text stays
+    null.
     """
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    left = remove_repeats(docs).where(F.size("removed") > 0).select("doc_id", whole.alias("left_text"))
-    text = F.coalesce("left_text", "text")
-    return docs.join(left, "doc_id", "left").withColumns({"n_chars": F.length(text).cast("long"), "text": text}).select(docs.columns)
+    null_mark = "text_is_null" + "_" * max(map(len, docs.columns))  # longer than any column's name, so new
+    left = remove_repeats(docs.withColumn(null_mark, F.col("text").isNull()), whole_characters=True)
+    text = F.when(~F.col(f"others.{null_mark}"), F.col("kept").cast("string"))
+    changed = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
+    return left.select(*(changed.get(name, F.col(f"others.`{name}`")).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
