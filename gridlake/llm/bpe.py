@@ -26,6 +26,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Texts are encoded in stretches of about this many characters.
 STRETCH = 100_000
 #: White space after another character always starts a new match, and so do letters after digits.
+#: White space that goes on for so long is one match by itself; the library's own splitting would run out of stack on
+#: much longer runs. Of white space before a word, the last character belongs to what follows.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{20000,}+(?=\P{White_Space})|\p{White_Space}{20000,}+$")
+_ONE_PIECE = r"(?s:.+)"
 _SAFE_BOUNDARY = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{N})(?=\p{L})|(?<=\p{L})(?=\p{N})")
 
 
@@ -70,9 +74,24 @@ def stretches(text: str, size: int = STRETCH):
     yield text[start:]
 
 
-def encode_text(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Ids of one whole text; a null text counts as empty. Strings of special tokens are ordinary text."""
-    parts = [np.array(encoding.encode_ordinary(part), dtype="<u4") for part in stretches(text or "")]
+def encode_text(path: str, text: str | None) -> np.ndarray:
+    """Ids of one whole text of any length by the vocabulary at ``path``; a null text counts as empty.
+
+    Strings of special tokens are ordinary text.
+    """
+    text, at, parts = text or "", 0, []
+
+    def add(encoding: tiktoken.Encoding, part: str) -> None:
+        parts.append(np.array(encoding.encode_ordinary(part), dtype="<u4"))
+
+    for space in _LONG_SPACE.finditer(text) if len(text) >= 20_000 else ():
+        end = space.end() - (space.end() < len(text))
+        for part in stretches(text[at : space.start()]):
+            add(load_encoding(path), part)
+        add(load_encoding(path, _ONE_PIECE), text[space.start() : end])
+        at = end
+    for part in stretches(text[at:]):
+        add(load_encoding(path), part)
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
@@ -81,8 +100,7 @@ def encode(text: Column, path: str = RANK_FILE) -> Column:
 
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        encoding = load_encoding(path)
-        return pd.Series([encode_text(encoding, t).tobytes() for t in texts], dtype=object)
+        return pd.Series([encode_text(path, t).tobytes() for t in texts], dtype=object)
 
     return ids(text)
 

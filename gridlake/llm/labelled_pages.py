@@ -64,6 +64,10 @@ def labelled_pages(n: int, seed: int = 11):
             tag = rng.choice(["p"] * 8 + ["li", "h2", "pre", "blockquote", "div"])
             shown = text(14 if tag == "h2" else 90, 1 if tag == "h2" else least)
             body.append((f'<{tag}><a href="/">{shown}</a></{tag}>' if rng.random() < 0.05 else f"<{tag}>{shown}</{tag}>", [1]))
+        if rng.random() < 0.4:
+            items = [text(9) for _ in range(rng.randint(2, 6))]
+            listed = "".join(f"<li>{item}</li>" for item in items)
+            body.insert(rng.choice([len(body), rng.randint(1, len(body))]), (rng.choice(["<ul>{}</ul>", "<ol>{}</ol>"]).format(listed), [1] * len(items)))
         if around:
             for extra in rng.sample(_INSIDE, rng.choice([0, 0, 1, 2])):
                 body.insert(rng.randint(1, len(body)), part(*extra))

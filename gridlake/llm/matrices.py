@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from gridlake.llm.bpe import RANK_FILE, encode_text, load_encoding
+from gridlake.llm.bpe import RANK_FILE, encode_text
 
 #: A task packs its documents in batches of about this many ids.
 BATCH_IDS = 8_000_000
@@ -105,11 +105,10 @@ def packed_matrices(
         )
 
     def run(batches):
-        encoding = load_encoding(path)
         pieces, held, row_id = [], 0, TaskContext.get().partitionId() << 36
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(encode_text(encoding, text.as_py()), np.uint32(end_id)).astype("<u4")
+                ids = np.append(encode_text(path, text.as_py()), np.uint32(end_id)).astype("<u4")
                 pieces += [(doc_id, s, ids[s : s + capacity]) for s in range(0, len(ids), capacity)]
                 held += len(ids)
                 if held >= BATCH_IDS:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.bpe import VOCABULARY_FILE, encode_text, load_encoding
+from gridlake.llm.bpe import VOCABULARY_FILE, encode_text
 from gridlake.llm.storage import stored
 
 #: Rows that one lane packs, and the share of them that goes on to the next round at most.
@@ -35,11 +35,10 @@ def token_pieces(docs: DataFrame, length: int = 2048, end_id: int = 0, path: str
     """
 
     def cut(batches):
-        encoding = load_encoding(path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(encode_text(encoding, text.as_py()), np.uint32(end_id)).astype("<u4")
+                ids = np.append(encode_text(path, text.as_py()), np.uint32(end_id)).astype("<u4")
                 for k, start in enumerate(range(0, len(ids), length)):
                     part = ids[start : start + length]
                     rows.append((doc_id, k, start, len(part), zlib.crc32(part.tobytes())))

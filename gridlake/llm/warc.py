@@ -31,12 +31,29 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a body sent in chunks; a body that isn't one stays as it is."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = body[at:end].partition(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9a-fA-F]{1,15}", size):
+            return body
+        if not int(size, 16):
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + int(size, 16)])
+        at = end + 4 + int(size, 16)
+    return b"".join(parts) or body
+
+
 def split_response(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
-    """Status line, headers in order, and the body with gzip or deflate coding undone where it can be."""
+    """Status line, headers in order, and the body without chunks, and with gzip or deflate undone where it can be."""
     head, _, body = message.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     headers = [(k.strip(), v.strip()) for k, _, v in (line.partition(":") for line in lines) if k.strip()]
-    coding = {k.lower(): v.lower() for k, v in headers}.get("content-encoding", "")
+    named = {k.lower(): v.lower() for k, v in headers}
+    if named.get("transfer-encoding", "").endswith("chunked"):
+        body = _joined_chunks(body)
+    coding = named.get("content-encoding", "")
     try:
         if coding in ("gzip", "x-gzip"):
             body = gzip.decompress(body)
@@ -52,7 +69,7 @@ def page_text(headers: list[tuple[str, str]], body: bytes) -> str:
     declared = _CHARSET.search(next((v for k, v in headers if k.lower() == "content-type"), "").encode()) or _CHARSET.search(body[:2048])
     try:
         page = body.decode(declared[1].decode() if declared else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):
         page = body.decode("utf-8", "replace")
     title = _TITLE.search(page)
     shown = _TAG.sub("\n", _INLINE.sub("", _HIDDEN.sub("\n", page)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import json
+import time
 
 import numpy as np
 import pytest
@@ -114,3 +115,37 @@ def test_derived_records_refer_to_their_response(spark):
     assert rest == text.block + b"\r\n\r\n" and f"Content-Length: {len(text.block)}".encode() in head and warc.digest(text.block).encode() in head
     facts = json.loads(about.block)
     assert facts["text-record"] == text.record_id and facts["block-digest"] == warc.digest(message) and ["Content-Type", "text/html"] in facts["headers"]
+
+
+def page_text(page: str) -> str:
+    weights, moves = extraction.model()
+    return extraction.main_text(page, (weights[:, 1] - weights[:, 0]).tolist(), moves.tolist())
+
+
+def test_no_article_text_is_lost():
+    """Made-up articles around markup that is easily misread."""
+    first, last = "The first paragraph of this story has quite a few words.", "And the last one has about as many words as that."
+    for between in ("<svg/>", '<iframe src="x"/>', "<!-->", "<!--->", "<!-- a > b -->", "<select><option>no</select>", "<template>", "<svg><title>no</title></svg>"):
+        assert page_text(f"<body><article><p>{first}</p>{between}<p>{last}</p></article></body>") == f"{first}\n\n{last}", between
+    items = ["Flour", "Two eggs", "A little salt"]
+    listed = "".join(f"<li>{item}</li>" for item in items)
+    menu = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav>"
+    assert page_text(f"<body>{menu}<article><p>{first}</p><p>{last}</p><ul>{listed}</ul></article></body>") == "\n\n".join([first, last, *items])
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<div><p>word ", "<div ", "<svg>", "<!--", "</div>", '<a "', "<script>", "<li><ul>"])
+def test_time_grows_in_proportion_to_odd_pages(piece):
+    started = time.process_time()
+    page_text("<article><p>A few words at the start.</p>" + piece * 50_000)
+    assert time.process_time() - started < 15
+
+
+def test_chunked_bodies_and_odd_charsets():
+    """Made-up responses."""
+    packed = gzip.compress("<p>One</p><p>é</p>".encode())
+    chunks = b"".join(b"%x;note=1\r\n%s\r\n" % (len(c), c) for c in (packed[:9], packed[9:])) + b"0\r\n\r\n"
+    head = "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\nContent-Type: text/html; charset={}\r\n\r\n"
+    for charset in ("utf-8", "idna", "undefined", "none-such"):
+        _, headers, body = warc.split_response(head.format(charset).encode() + chunks)
+        assert warc.page_text(headers, body) == "One\né\n"
+    assert warc.split_response(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\nplain")[2] == b"plain"
