@@ -326,6 +326,49 @@ def cell_regions(cells: DataFrame, regions: DataFrame, resolution: float = G.DEF
     return assign_regions(d, ["cell_q", "cell_r"], "_x", "_y", regions).select("cell_q", "cell_r", "network_region")
 
 
+def points_in_polygons(points: DataFrame, x: str, y: str, polygons: DataFrame, tile: float = REGION_TILE_M) -> DataFrame:
+    """All pairs of a planar point (x, y) and a polygon of ``polygons`` (xy and others) that holds it.
+
+    Outlines may overlap, so a point can have several. Both sides meet on the coarse tiles that an outline's
+    bounding box touches, and only those pairs are tested.
+    """
+    xmin, xmax, ymin, ymax = _bbox(F.col("xy"))
+    span = lambda low, high: F.explode(F.sequence(F.floor(low / tile).cast("bigint"), F.floor(high / tile).cast("bigint")))
+    tiles = polygons.withColumns({"_ylow": ymin, "_yhigh": ymax}).withColumn("_tx", span(xmin, xmax))
+    tiles = tiles.withColumn("_ty", span(F.col("_ylow"), F.col("_yhigh"))).drop("_ylow", "_yhigh")
+    keyed = points.withColumns({f"_t{c}": F.floor(F.col(v) / tile).cast("bigint") for c, v in (("x", x), ("y", y))})
+    return keyed.join(tiles, ["_tx", "_ty"]).where(G.point_in_polygon(F.col("xy"), F.col(x), F.col(y))).drop("_tx", "_ty", "xy")
+
+
+def edition_crosswalk(areas: DataFrame, blocks: DataFrame, totals: DataFrame, old: str = "2016", new: str = CURRENT_EDITION) -> DataFrame:
+    """Move each postcode's ``total_kw`` from its old outline to the new outlines, in proportion to dwellings.
+
+    Returns (postcode_{old}, postcode_{new}, share, capacity_kw), with a row for each new postcode that gets a part. A
+    postcode whose outline did not change keeps its total, and so does one without dwellings in any new outline; if
+    it has no valid new outline itself, that part has no new postcode. Each old postcode's parts sum to its total.
+    """
+    valid = cut_lineage(valid_polygons(areas.where(F.col("edition").isin(old, new))).select("postcode", "edition", "geometry", "xy"))
+    before = valid.where(F.col("edition") == old).select(F.col("postcode").alias("p"), "geometry", "xy")
+    after = valid.where(F.col("edition") == new).select(F.col("postcode").alias("q"), F.col("geometry").alias("new_geometry"), "xy")
+    kept = F.coalesce(F.col("geometry") == F.col("new_geometry"), F.lit(False))
+    moved = before.drop("xy").join(after.drop("xy"), F.col("p") == F.col("q"), "left").select("p", "q", kept.alias("kept"))
+    moved = moved.join(totals.select(F.col("postcode").alias("p"), "total_kw"), "p")
+
+    at = G.albers(F.col("lon"), F.col("lat"))
+    points = blocks.where("dwellings > 0").select("block_id", "dwellings", at["x"].alias("x"), at["y"].alias("y"))
+    changed = before.join(moved.where(~F.col("kept")).select("p"), "p", "left_semi").select("p", "xy")
+    inside = points_in_polygons(points_in_polygons(points, "x", "y", changed), "x", "y", after.select(F.col("q").alias("part"), "xy"))
+    weights = inside.groupBy("p", "part").agg(F.sum("dwellings").cast("double").alias("weight"))
+    weights = weights.join(weights.groupBy("p").agg(F.sum("weight").alias("every")), "p").select("p", "part", (F.col("weight") / F.col("every")).alias("part_share"))
+    share = F.coalesce("part_share", F.lit(1.0))
+    return moved.join(weights, "p", "left").select(
+        F.col("p").alias(f"postcode_{old}"),
+        F.when(F.col("part_share").isNull(), F.col("q")).otherwise(F.col("part")).alias(f"postcode_{new}"),
+        share.alias("share"),
+        (F.col("total_kw") * share).alias("capacity_kw"),
+    )
+
+
 # --- interpolation -------------------------------------------------------------------------
 
 def cell_weights(cells: DataFrame, blocks: DataFrame, resolution: float = G.DEFAULT_CELL_EDGE_M) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.operators import capacity, demand, spatial, weather
+from gridlake.operators import capacity, demand, regression, spatial, weather
 from gridlake.plans import series
 from gridlake.sources.tables import read_table
 
@@ -145,6 +145,18 @@ def idw_temperature(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def edition_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Solar capacity of 2016 postcodes moved to 2021 postcodes by dwellings."""
+    totals = capacity.solar_totals(postcode_capacity(spark, folder))
+    return spatial.edition_crosswalk(_t(spark, folder, "postcode_areas"), _t(spark, folder, "dwelling_blocks"), totals)
+
+
+def minimum_demand_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much weather and installed rooftop solar each move a region's daily minimum demand, in MW per unit."""
+    monthly = region_capacity_monthly(spark, folder)
+    return regression.minimum_demand_drivers(minimum_demand_weather(spark, folder), monthly)
+
+
 def _forecast_inputs(spark, folder):
     from gridlake.operators import forecast
 
