@@ -81,7 +81,8 @@ def region_capacity_monthly(capacity: DataFrame, weights: DataFrame, cell_region
     inc = solar.join(shares, "postcode").groupBy("network_region", "month").agg(
         F.sum(F.col("_kw") * F.col("_share")).alias("_inc")
     )
-    last_month = solar.agg(F.max("month")).first()[0]
+    # The record goes on for as long as anything was installed, batteries included.
+    last_month = capacity.agg(F.max("install_month")).first()[0]
     if last_month is None:
         return inc.select("network_region", "month", F.col("_inc").alias("capacity_kw")).limit(0)
     first = inc.groupBy("network_region").agg(F.min("month").alias("_first"))

@@ -1,88 +1,93 @@
-"""Decoding series responses: single points, name parsing, malformed and empty input, pivots, and duplicates.
+"""Decoding of series responses, compared with a plain walk over the same nested data.
 
-All responses here are made up for the tests.
+The responses are drawn at random from pieces made up for the tests: good and odd series names, gaps, repeated points,
+and elements without results.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-from pyspark.sql import functions as F
+import pytest
 
 from gridlake.operators import decode
 
 SCHEMA = (
     "response_id bigint, dataset string, network_code string, resolution string, requested_at timestamp, "
-    "data array<struct<metric:string, results:array<struct<name:string, "
-    "data:array<struct<timestamp:string, value:double>>>>>>"
+    "data array<struct<metric:string, results:array<struct<name:string, data:array<struct<timestamp:string, value:double>>>>>>"
 )
-T0 = "2015-01-01T00:00:00+10:00"
-REQ = dt.datetime(2015, 1, 2, tzinfo=dt.timezone.utc)
+AREAS = ["ZA3", "ZB1", "gross_ZB1", "", " zc2"]
+SOURCES = ["tidal", "wood|waste", "", "geo_thermal"]
 
 
-def responses(spark, rows):
-    return spark.createDataFrame([(i, ds, "NEM", "1h", REQ, data) for i, (ds, data) in enumerate(rows, 1)], SCHEMA)
-
+def drawn_responses(count: int) -> list[tuple]:
+    draw = random.Random(12)
 
-def series(metric, *results):
-    return {"metric": metric, "results": [{"name": n, "data": pts} for n, pts in results]}
+    def name(metric: str) -> str:
+        kind = draw.random()
+        if kind < 0.15:
+            return draw.choice(["noise", metric, f"x{metric}_ZA3|tidal", f"{metric}_ZA3"])
+        return f"{metric}_{draw.choice(AREAS)}" + (f"|{draw.choice(SOURCES)}" if metric in ("power", "energy") else "")
 
+    def points() -> list[dict]:
+        return [{"timestamp": f"2031-07-0{draw.randint(1, 3)}T05:00:00", "value": draw.choice([None, draw.randint(1, 99) / 4])} for _ in range(draw.randint(0, 4))]
 
-def pt(v, t=T0):
-    return {"timestamp": t, "value": v}
+    rows = []
+    for key in range(count):
+        dataset = draw.choice(["power", "demand"])
+        metrics = draw.choices(["power", "energy"] if dataset == "power" else ["demand", "demand_gross"], k=draw.randint(0, 3))
+        data = [{"metric": m, "results": [{"name": name(m), "data": points()} for _ in range(draw.randint(0, 4))]} for m in metrics]
+        rows.append((key, dataset, "NET", "1h", dt.datetime(2031, 7, 9), data))
+    return rows
 
 
-def test_power_names_split_at_first_pipe(spark):
-    r = responses(spark, [("power", [series("power", ("power_NSW1|solar_rooftop", [pt(850.2)]),
-                                            ("power_VIC1|coal", [pt(3200.0)]),
-                                            ("power_SA1|a|b", [pt(1.0)]))])])
-    got = {(x.network_region, x.fueltech, x.power) for x in decode.decode_power(r).collect()}
-    assert got == {("NSW1", "solar_rooftop", 850.2), ("VIC1", "coal", 3200.0), ("SA1", "a|b", 1.0)}
+@pytest.fixture(scope="module")
+def rows():
+    return drawn_responses(150)
 
 
-def test_malformed_names_are_rejected_and_reported(spark):
-    r = responses(spark, [("power", [series("power", ("something_unexpected", [pt(1.0)]), ("power_SA1", []),
-                                            ("power_QLD1|gas", [pt(500.0)]))])])
-    assert [(x.network_region, x.fueltech) for x in decode.decode_power(r).collect()] == [("QLD1", "gas")]
-    rej = {(x.result_name, x.points) for x in decode.series_name_rejects(r).collect()}
-    assert rej == {("something_unexpected", 1), ("power_SA1", 0)}
+@pytest.fixture(scope="module")
+def responses(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_empty_response_gives_no_rows(spark):
-    r = responses(spark, [("power", [])])
-    assert decode.decode_power(r).count() == 0
-    assert decode.flatten_series(r).count() == 0
+def walked(rows):
+    """Every point with its place, and whether its series has a good name."""
+    for key, dataset, *_, data in rows:
+        for m, element in enumerate(data):
+            for r, result in enumerate(element["results"]):
+                good = result["name"].startswith(element["metric"] + "_") and (dataset == "demand" or "|" in result["name"])
+                for p, point in enumerate(result["data"]):
+                    yield key, dataset, element["metric"], (m, r, p), result["name"], point["timestamp"], point["value"], good
 
 
-def test_pivot_merges_metrics_and_keeps_missing_as_null(spark):
-    r = responses(spark, [
-        ("demand", [series("demand", ("demand_NSW1", [pt(7900.0)]), ("demand_VIC1", [pt(5200.0)])),
-                    series("demand_gross", ("demand_gross_NSW1", [pt(8300.0)]))]),
-    ])
-    got = {(x.network_region, x.demand, x.demand_gross) for x in decode.pivot_demand(decode.decode_demand(r)).collect()}
-    assert got == {("NSW1", 7900.0, 8300.0), ("VIC1", 5200.0, None)}
+def in_order(found):
+    return sorted(map(tuple, found), key=repr)
 
 
-def test_gross_first_and_prefix_is_the_enclosing_metric(spark):
-    r = responses(spark, [("demand", [series("demand_gross", ("demand_gross_NSW1", [pt(8300.0)])),
-                                      series("demand", ("demand_NSW1", [pt(7900.0)]),
-                                             ("demand_gross_VIC1", [pt(1.0)]))])])
-    got = {(x.network_region, x.demand, x.demand_gross) for x in decode.pivot_demand(decode.decode_demand(r)).collect()}
-    assert got == {("NSW1", 7900.0, 8300.0), ("gross_VIC1", 1.0, None)}
+def test_every_point_keeps_its_place(rows, responses):
+    want = [(key, dataset, metric, m, name, r, p, time, value) for key, dataset, metric, (m, r, p), name, time, value, _ in walked(rows)]
+    assert in_order(decode.flatten_series(responses).collect()) == in_order(want)
 
 
-def test_repeated_point_last_wins_for_demand_even_null_but_power_keeps_both(spark):
-    r = responses(spark, [
-        ("demand", [series("demand", ("demand_NSW1", [pt(1.0), pt(None)]))]),
-        ("power", [series("power", ("power_NSW1|coal", [pt(1.0), pt(None)]))]),
-    ])
-    d = decode.pivot_demand(decode.decode_demand(r)).collect()
-    assert [(x.demand,) for x in d] == [(None,)]
-    assert sorted(decode.decode_power(r).select(F.coalesce("power", F.lit(-1.0))).toPandas().iloc[:, 0]) == [-1.0, 1.0]
+def test_power_rows_and_rejected_names(rows, responses):
+    want = []
+    for key, dataset, metric, _, name, time, value, good in walked(rows):
+        if dataset == "power" and good:
+            area, _, source = name.removeprefix(metric + "_").partition("|")
+            want.append((key, time, area, source, value))
+    assert in_order(decode.decode_power(responses).collect()) == in_order(want)
+    good = {(key, *place[:2]) for key, *_, place, _, _, _, accepted in walked(rows) if accepted}
+    rejected = {(r["response_id"], r["metric_pos"], r["result_pos"]): r["points"] for r in decode.series_name_rejects(responses).collect()}
+    assert rejected and not good & rejected.keys()
+    assert sum(rejected.values()) == sum(not accepted for *_, accepted in walked(rows))
 
 
-def test_flatten_positions_are_zero_based(spark):
-    r = responses(spark, [("power", [series("power", ("power_NSW1|coal", [pt(1.0), pt(2.0)])),
-                                     series("energy", ("energy_NSW1|coal", [pt(3.0)]))])])
-    got = sorted((x.metric_pos, x.result_pos, x.point_pos, x.value) for x in decode.flatten_series(r).collect())
-    assert got == [(0, 0, 0, 1.0), (0, 0, 1, 2.0), (1, 0, 0, 3.0)]
+def test_last_point_of_each_demand_metric_wins(rows, responses):
+    want = {}
+    for key, dataset, metric, place, name, time, value, good in sorted(walked(rows), key=lambda w: (w[0], w[3])):
+        if dataset == "demand" and good:
+            want.setdefault((key, time, name.removeprefix(metric + "_")), {})[metric] = value
+    got = {tuple(r[:3]): tuple(r[3:]) for r in decode.pivot_demand(decode.decode_demand(responses)).collect()}
+    assert got == {key: (both.get("demand"), both.get("demand_gross")) for key, both in want.items()}
