@@ -21,7 +21,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
+    """Keep one document, the one with the smallest id, of each group of near-duplicates.
+
+    A row that is there twice with one doc_id is one document, and stays as it is.
+    """
     return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
