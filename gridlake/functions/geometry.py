@@ -136,6 +136,36 @@ def polygon_area(rings: Column) -> Column:
     return areas[0] - holes
 
 
+def _extent(ring: Column) -> Column:
+    """Longer side of a ring's bounding box."""
+    sides = [F.transform(ring, lambda p: p[axis]) for axis in ("x", "y")]
+    return F.greatest(*(F.array_max(side) - F.array_min(side) for side in sides))
+
+
+def is_thin(ring: Column, width: float = 1e-12) -> Column:
+    """The signed area of a closed ring is no more than rounding leaves, for a ring of its length."""
+    return F.abs(ring_signed_area2(ring)) <= F.lit(width) * _extent(ring)
+
+
+def encloses_nothing(ring: Column, width: float = 1e-12) -> Column:
+    """A closed ring whose edges don't cross between their ends encloses no area, even where loops run both ways.
+
+    Between the heights of neighbouring vertices, the ring bounds trapezoids. Their widths at half height, times
+    their heights, give the area that it encloses.
+    """
+    edges = F.transform(F.sequence(F.lit(0), F.size(ring) - 2), lambda i: F.struct(ring[i].alias("a"), ring[i + 1].alias("b")))
+    heights = F.array_sort(F.array_distinct(F.transform(ring, lambda p: p["y"])))
+    slabs = F.filter(F.transform(heights, lambda y, i: F.struct(y.alias("low"), F.get(heights, i + 1).alias("high"))), lambda b: b["high"].isNotNull())
+
+    def slab_area(slab):
+        y = (slab["low"] + slab["high"]) / 2
+        hits = F.filter(edges, lambda e: (e["a"]["y"] > y) != (e["b"]["y"] > y))
+        xs = F.transform(hits, lambda e: (e["b"]["x"] - e["a"]["x"]) * (y - e["a"]["y"]) / (e["b"]["y"] - e["a"]["y"]) + e["a"]["x"])
+        return F.aggregate(F.array_sort(xs), F.lit(0.0), lambda inner, x: x - inner) * (slab["high"] - slab["low"])
+
+    return F.aggregate(F.transform(slabs, slab_area), F.lit(0.0), lambda total, a: total + a) * 2 <= F.lit(width) * _extent(ring)
+
+
 def _orient(ax, ay, bx, by, cx, cy):
     return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
 
@@ -237,8 +267,11 @@ def passes_through(ring: Column, other: Column) -> Column:
         dx, dy = bx - ax, by - ay
         met = F.filter(ring, lambda p: (_orient(ax, ay, bx, by, p["x"], p["y"]) == 0) & _on_segment(ax, ay, bx, by, p["x"], p["y"]))
         shares = F.transform(met, lambda p: ((p["x"] - ax) * dx + (p["y"] - ay) * dy) / (dx * dx + dy * dy))
-        cuts = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), shares)))
-        centres = F.zip_with(F.slice(cuts, 1, F.size(cuts) - 1), F.slice(cuts, 2, F.size(cuts) - 1), lambda s, t: (s + t) / 2)
+        sorted_cuts = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), shares)))
+        # An array of one element gives the cuts a name, so that they are worked out once.
+        centres = F.flatten(F.transform(F.array(sorted_cuts), lambda cuts: F.transform(
+            F.slice(cuts, 2, F.size(cuts) - 1), lambda t, k: (cuts[k] + t) / 2
+        )))
         return F.transform(centres, lambda t: F.struct((ax + t * dx).alias("x"), (ay + t * dy).alias("y")))
 
     points = F.flatten(F.transform(F.sequence(F.lit(0), F.size(other) - 2), middles))
@@ -268,11 +301,68 @@ def point_in_or_on_polygon(rings: Column, px: Column, py: Column, tol: float = 1
     return point_in_polygon(rings, px, py) | point_on_ring(rings[0], px, py, tol)
 
 
+# --- clipping --------------------------------------------------------------------------------
+
+def half_planes(*planes) -> Column:
+    """Half-planes ``nx * x + ny * y <= c`` from (nx, ny, c), for :func:`clip_ring`."""
+    as_column = lambda v: v if isinstance(v, Column) else F.lit(float(v))
+    return F.array(*(F.struct(*(as_column(v).alias(n) for n, v in zip(("nx", "ny", "c"), plane))) for plane in planes))
+
+
+def _before(ring, i):
+    return F.element_at(ring, F.when(i == 0, F.lit(-1)).otherwise(i))
+
+
+def clip_ring(ring: Column, planes: Column) -> Column:
+    """The part of a ring inside all half-planes, clipped by one after the other (Sutherland and Hodgman 1974).
+
+    Parts of a ring that falls into several are joined along the cut, which doesn't change its signed area.
+    """
+    nothing = F.array().cast("array<struct<x:double,y:double>>")
+
+    def clip(points, plane):
+        def beyond(p):
+            return p["x"] * plane["nx"] + p["y"] * plane["ny"] - plane["c"]
+
+        def step(p, i):
+            last = _before(points, i)
+            a, b = beyond(last), beyond(p)
+            cut = F.struct(*((last[v] + (p[v] - last[v]) * a / (a - b)).alias(v) for v in ("x", "y")))
+            return F.when(a * b < 0, F.when(b < 0, F.array(cut, p)).otherwise(F.array(cut))).when(b <= 0, F.array(p)).otherwise(nothing)
+
+        return F.flatten(F.transform(points, step))
+
+    return F.aggregate(planes, ring, clip)
+
+
+def clipped_area(ring: Column) -> Column:
+    """Area within a ring that need not repeat its first vertex and may be empty."""
+    crosses = F.transform(ring, lambda p, i: _before(ring, i)["x"] * p["y"] - p["x"] * _before(ring, i)["y"])
+    return F.abs(F.aggregate(crosses, F.lit(0.0), lambda total, c: total + c)) / 2
+
+
+def clipped_length(ring: Column) -> Column:
+    """Length of the outline of such a ring."""
+    sides = F.transform(ring, lambda p, i: F.hypot(p["x"] - _before(ring, i)["x"], p["y"] - _before(ring, i)["y"]))
+    return F.aggregate(sides, F.lit(0.0), lambda total, c: total + c)
+
+
 # --- hexagonal cells -------------------------------------------------------------------------
 
 SQRT3 = math.sqrt(3.0)
 
 
+def cell_area(s: float) -> float:
+    """Area of a cell with edge ``s``."""
+    return 1.5 * SQRT3 * s * s
+
+
+def cell_planes(s: float) -> Column:
+    """The half-planes that bound a cell, relative to its centre."""
+    angles = [math.radians(60 * k) for k in range(6)]
+    return half_planes(*((math.cos(a), math.sin(a), s * SQRT3 / 2) for a in angles))
+
+
 def cell_center(q: Column, r: Column, s: float) -> Column:
     """Centre ``struct<x, y>`` of cell (q, r)."""
     return F.struct(

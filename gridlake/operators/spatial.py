@@ -11,6 +11,7 @@ point-in-polygon test, never a cross join.
 
 from __future__ import annotations
 
+import functools
 import itertools
 
 from pyspark.sql import Column, DataFrame
@@ -39,43 +40,21 @@ def _edges(staged: DataFrame) -> DataFrame:
     )
 
 
-class _Seg:
-    """Endpoints of an edge row under a join alias, as columns."""
+def _side(edge: str, x: str, y: str) -> str:
+    """SQL for the side of ``edge`` on which a point lies: -1, 0 or 1."""
+    return f"signum(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
 
-    def __init__(self, alias: str):
-        self.alias = alias
 
-    def __getitem__(self, field: str) -> Column:
-        return F.col(f"{self.alias}.{field}")
+def _touches_end(edge: str, x: str, y: str) -> str:
+    """SQL: an end of another edge lies on ``edge``."""
+    box = " AND ".join(f"{v} BETWEEN least({edge}.{n}1, {edge}.{n}2) AND greatest({edge}.{n}1, {edge}.{n}2)" for n, v in (("x", x), ("y", y)))
+    return f"({box} AND {_side(edge, x, y)} = 0)"
 
 
-def _touch(a, b):
-    """Closed segments share a point (orientation tests, collinear overlap included)."""
-    def o(px, py, qx, qy, rx, ry):
-        return F.signum((qx - px) * (ry - py) - (qy - py) * (rx - px))
-
-    o1 = o(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])
-    o2 = o(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"])
-    o3 = o(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"])
-    o4 = o(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"])
-
-    def within(s, px, py):
-        return (
-            (px >= F.least(s["x1"], s["x2"])) & (px <= F.greatest(s["x1"], s["x2"]))
-            & (py >= F.least(s["y1"], s["y2"])) & (py <= F.greatest(s["y1"], s["y2"]))
-        )
-
-    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-    return proper | ((o1 == 0) & within(a, b["x1"], b["y1"])) | ((o2 == 0) & within(a, b["x2"], b["y2"])) | (
-        (o3 == 0) & within(b, a["x1"], a["y1"])) | ((o4 == 0) & within(b, a["x2"], a["y2"]))
-
-
-def _cross(a, b):
-    def o(px, py, qx, qy, rx, ry):
-        return F.signum((qx - px) * (ry - py) - (qy - py) * (rx - px))
-
-    return (o(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"]) * o(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"]) < 0) & (
-        o(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"]) * o(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"]) < 0)
+_ENDS = [(edge, f"{other}.x{end}", f"{other}.y{end}") for edge, other in (("a", "b"), ("b", "a")) for end in (1, 2)]
+# Edges a and b cross between their ends, or share any point. As text, they reach Spark in one call each.
+EDGES_CROSS = f"({_side(*_ENDS[0])} * {_side(*_ENDS[1])} < 0 AND {_side(*_ENDS[2])} * {_side(*_ENDS[3])} < 0)"
+EDGES_TOUCH = f"({EDGES_CROSS} OR {' OR '.join(_touches_end(*end) for end in _ENDS)})"
 
 
 def self_intersecting(staged: DataFrame, edges_per_band: int = 8) -> DataFrame:
@@ -104,15 +83,10 @@ def self_intersecting(staged: DataFrame, edges_per_band: int = 8) -> DataFrame:
     )
     a = banded.alias("a")
     b = banded.alias("b")
-    same_ring = (
-        (F.col("a.ring") == F.col("b.ring")) & (F.col("b.i") >= F.col("a.i") + 2)
-        & ~((F.col("a.i") == 0) & (F.col("b.i") == F.col("a.m") - 1))
-        & _touch(_Seg("a"), _Seg("b"))
-    )
-    two_rings = (F.col("a.ring") < F.col("b.ring")) & _touch(_Seg("a"), _Seg("b"))
-    pairs = a.join(b, (F.col("a._gid") == F.col("b._gid")) & (F.col("a.band") == F.col("b.band"))).where(same_ring | two_rings)
+    apart = "a.ring < b.ring OR (a.ring = b.ring AND b.i >= a.i + 2 AND NOT (a.i = 0 AND b.i = a.m - 1))"
+    pairs = a.join(b, F.expr("a._gid = b._gid AND a.band = b.band")).where(f"({apart}) AND {EDGES_TOUCH}")
     met = pairs.groupBy(F.col("a._gid").alias("_gid"), F.col("a.ring").alias("ring"), F.col("b.ring").alias("other")).agg(
-        F.max(_cross(_Seg("a"), _Seg("b"))).alias("between_ends")
+        F.expr(f"max({EDGES_CROSS})").alias("between_ends")
     )
     # Two rings may touch. They cross if edges cross between their ends, or if one passes through the other at a vertex.
     one_ring = F.col("ring") == F.col("other")
@@ -137,9 +111,7 @@ def polygon_rings(df: DataFrame, geom_col: str = "geometry") -> DataFrame:
         rings, lambda r: (r[0]["x"] != r[F.size(r) - 1]["x"]) | (r[0]["y"] != r[F.size(r) - 1]["y"])
     )
     few = F.exists(rings, lambda r: F.size(r) < 4)
-    flat = F.filter(
-        F.transform(rings, lambda r, i: F.when(F.abs(G.ring_signed_area2(r)) <= F.lit(1e-12), i)), lambda i: i.isNotNull()
-    )
+    flat = F.filter(F.transform(rings, lambda r, i: F.when(G.is_thin(r), i)), lambda i: i.isNotNull())
     early = (
         F.when(g.isNull(), "null")
         .when(G.wkt_is_empty(g), "empty")
@@ -149,8 +121,9 @@ def polygon_rings(df: DataFrame, geom_col: str = "geometry") -> DataFrame:
     )
     staged = cut_lineage(staged.withColumn("_early", early).withColumn("_flat", F.when(early.isNull(), flat)).drop("_raw"))
     out = staged.join(self_intersecting(staged.where(F.col("_early").isNull())), "_gid", "left")
-    # The halves of a bow-tie can cancel out in the signed area; a ring that crosses itself still encloses some.
-    no_area = F.size(F.array_except("_flat", F.coalesce("crossed", F.array().cast("array<int>")))) > 0
+    # Loops can cancel out in the signed area; a ring that crosses itself still encloses some.
+    uncrossed = F.array_except("_flat", F.coalesce("crossed", F.array().cast("array<int>")))
+    no_area = F.exists(uncrossed, lambda i: G.encloses_nothing(F.col("rings")[i]))
     reason = F.coalesce("_early", F.when(no_area, "zero_area").when(F.col("crossed").isNotNull(), "self_intersection"))
     return out.withColumn("reason", reason).drop("_early", "_flat", "crossed", "_gid")
 
@@ -195,6 +168,31 @@ def _bbox(xy: Column):
     return F.array_min(xs), F.array_max(xs), F.array_min(ys), F.array_max(ys)
 
 
+def _cell_rows(polys: DataFrame, key_cols: list[str], s: float, partitions: int | None = None) -> DataFrame:
+    """Each projected polygon once for every row of cells that its bounding box reaches, spread over tasks."""
+    _, _, ymin, ymax = _bbox(F.col("xy"))
+    low, high = (F.floor(ymin / F.lit(1.5 * s)) - 1).cast("bigint"), (F.ceil(ymax / F.lit(1.5 * s)) + 1).cast("bigint")
+    rows = polys.select(*key_cols, "xy", F.explode(F.sequence(low, high)).alias("cell_r"))
+    return rows.repartition(partitions) if partitions else rows.repartition(*key_cols, "cell_r")
+
+
+def _outline_edges(xy: Column) -> Column:
+    return F.flatten(F.transform(xy, lambda ring: F.transform(
+        F.sequence(F.lit(0), F.size(ring) - 2), lambda i: F.struct(ring[i].alias("a"), ring[i + 1].alias("b"))
+    )))
+
+
+def _x_at(edge, y):
+    a, b = edge["a"], edge["b"]
+    return (b["x"] - a["x"]) * (y - a["y"]) / (b["y"] - a["y"]) + a["x"]
+
+
+def _centre_crossings(y: Column) -> Column:
+    """Sorted x at which the outline ``xy`` crosses the line of a row's centres; each two bound an inside stretch."""
+    hits = F.filter(_outline_edges(F.col("xy")), lambda e: (e["a"]["y"] > y) != (e["b"]["y"] > y))
+    return F.array_sort(F.transform(hits, lambda e: _x_at(e, y)))
+
+
 def polygons_to_cells(
     polys: DataFrame,
     key_cols: list[str],
@@ -206,80 +204,176 @@ def polygons_to_cells(
 
     ``center`` keeps cells whose centre is inside; a polygon holding no centre
     gets the cell of its first vertex. ``cover`` keeps cells sharing area with
-    the polygon; ``contain`` keeps cells wholly inside it.
+    the polygon; ``contain`` keeps cells wholly inside it (see :func:`shared_areas`).
     """
     if mode not in CELL_MODES:
         raise ValueError(f"mode must be one of {CELL_MODES}")
     s = float(resolution)
-    xmin, xmax, ymin, ymax = _bbox(F.col("xy"))
-    pad = 1 if mode == "center" else 2
-    rows = polys.select(
-        *key_cols, "xy", xmin.alias("_xmin"), xmax.alias("_xmax"),
-        F.explode(
-            F.sequence(
-                (F.floor(ymin / F.lit(1.5 * s)) - pad).cast("bigint"),
-                (F.ceil(ymax / F.lit(1.5 * s)) + pad).cast("bigint"),
-            )
-        ).alias("cell_r"),
-    )
-    rows = rows.repartition(partitions) if partitions else rows.repartition(*key_cols, "cell_r")
+    if mode != "center":
+        shared = shared_areas(polys, key_cols, s, partitions)
+        return (shared.where("whole") if mode == "contain" else shared).select(*key_cols, "cell_q", "cell_r", F.lit(mode).alias("mode"))
+    rows = _cell_rows(polys, key_cols, s, partitions)
     w = F.lit(s * G.SQRT3)
     xy = F.col("xy")
-    if mode == "center":
-        # Scanline: the centres of row r lie on y = 1.5*s*r. Even-odd crossings of that line with
-        # every ring edge, sorted, bound the inside stretches; each stretch holds a run of q.
-        y = F.lit(1.5 * s) * F.col("cell_r")
-        edges = F.flatten(F.transform(xy, lambda ring: F.transform(
-            F.sequence(F.lit(0), F.size(ring) - 2), lambda i: F.struct(ring[i].alias("a"), ring[i + 1].alias("b"))
-        )))
-        hits = F.filter(edges, lambda e: (e["a"]["y"] > y) != (e["b"]["y"] > y))
-        xs = F.array_sort(F.transform(
-            hits,
-            lambda e: (e["b"]["x"] - e["a"]["x"]) * (y - e["a"]["y"]) / (e["b"]["y"] - e["a"]["y"]) + e["a"]["x"],
-        ))
-        spans = rows.select(*key_cols, "cell_r", xs.alias("_xs"))
-        spans = spans.select(
-            *key_cols, "cell_r", "_xs",
-            F.explode(F.sequence(F.lit(0), (F.size("_xs") / 2).cast("int") - 1)).alias("_k"),
-        ).where(F.size("_xs") >= 2)
-        lo = F.ceil(F.col("_xs")[F.col("_k") * 2] / w - F.col("cell_r") / 2)
-        hi = F.floor(F.col("_xs")[F.col("_k") * 2 + 1] / w - F.col("cell_r") / 2)
-        cells = spans.where(hi >= lo).select(
-            *key_cols, F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"))).alias("cell_q"), "cell_r"
+    # Scanline: the centres of row r lie on y = 1.5*s*r. Each stretch inside holds a run of q.
+    spans = rows.select(*key_cols, "cell_r", _centre_crossings(F.lit(1.5 * s) * F.col("cell_r")).alias("_xs"))
+    spans = spans.select(
+        *key_cols, "cell_r", "_xs",
+        F.explode(F.sequence(F.lit(0), (F.size("_xs") / 2).cast("int") - 1)).alias("_k"),
+    ).where(F.size("_xs") >= 2)
+    lo = F.ceil(F.col("_xs")[F.col("_k") * 2] / w - F.col("cell_r") / 2)
+    hi = F.floor(F.col("_xs")[F.col("_k") * 2 + 1] / w - F.col("cell_r") / 2)
+    cells = spans.where(hi >= lo).select(
+        *key_cols, F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"))).alias("cell_q"), "cell_r"
+    )
+    first = polys.select(*key_cols, G.cell_of_point(xy[0][0]["x"], xy[0][0]["y"], s).alias("_c"))
+    fallback = first.join(cells.select(*key_cols).distinct(), key_cols, "left_anti").select(
+        *key_cols, F.col("_c.q").alias("cell_q"), F.col("_c.r").alias("cell_r")
+    )
+    return cells.unionByName(fallback).distinct().withColumn("mode", F.lit(mode))
+
+
+def shared_areas(
+    polys: DataFrame, key_cols: list[str], resolution: float = G.DEFAULT_CELL_EDGE_M, partitions: int | None = None,
+    rounding_m: float = 1e-8,
+) -> DataFrame:
+    """The area that each projected polygon (column ``xy``) shares with each cell: (keys, cell_q, cell_r, shared_m2, whole).
+
+    Cells that share no area, or only touch the outline, are left out. ``whole`` marks those with no part outside the
+    polygon. Holes are outside. Strips narrower than ``rounding_m`` count as nothing, as coordinates are no finer.
+
+    Only cells that an edge reaches are clipped, each from the strip of the outline that its row of cells spans. All
+    others lie inside or outside as a whole, and their centre tells which. So the work grows with the length of the
+    outlines, not with the square of it or with their area.
+    """
+    s = float(resolution)
+    w = s * G.SQRT3
+    r = F.col("cell_r")
+    y = F.lit(1.5 * s) * r
+    low, high = y - F.lit(s), y + F.lit(s)
+
+    def reached(e):
+        """Cells of the row that one edge may touch."""
+        a, b = e["a"], e["b"]
+        level = a["y"] == b["y"]
+        ends = (
+            F.when(level, a["x"]).otherwise(_x_at(e, F.greatest(low, F.least(a["y"], b["y"])))),
+            F.when(level, b["x"]).otherwise(_x_at(e, F.least(high, F.greatest(a["y"], b["y"])))),
         )
-        first = polys.select(*key_cols, G.cell_of_point(xy[0][0]["x"], xy[0][0]["y"], s).alias("_c"))
-        fallback = first.join(cells.select(*key_cols).distinct(), key_cols, "left_anti").select(
-            *key_cols, F.col("_c.q").alias("cell_q"), F.col("_c.r").alias("cell_r")
+        first = F.floor(F.least(*ends) / w - r / 2 - 0.5)
+        return F.sequence(first.cast("bigint"), F.ceil(F.greatest(*ends) / w - r / 2 + 0.5).cast("bigint"))
+
+    near = F.filter(_outline_edges(F.col("xy")), lambda e: (F.greatest(e["a"]["y"], e["b"]["y"]) >= low) & (F.least(e["a"]["y"], e["b"]["y"]) <= high))
+    strip = F.transform("xy", lambda ring: G.clip_ring(ring, G.half_planes((0, 1, high), (0, -1, -low))))
+    rows = _cell_rows(polys, key_cols, s, partitions).select(
+        *key_cols, "cell_r", strip.alias("_strip"), _centre_crossings(y).alias("_xs"),
+        F.array_distinct(F.flatten(F.transform(near, reached))).alias("_edge"),
+    )
+
+    def run(x, i):
+        """Centres between crossing i and the next one, if the stretch between them is inside."""
+        first, last = F.ceil(x / w - r / 2).cast("bigint"), F.floor(F.get("_xs", i + 1) / w - r / 2).cast("bigint")
+        return F.when((i % 2 == 0) & (last >= first), F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+    inner = F.array_except(F.flatten(F.transform("_xs", run)), F.col("_edge"))
+    tagged = F.concat(*(F.transform(qs, lambda q: F.struct(q.alias("q"), F.lit(cut).alias("cut"))) for qs, cut in ((F.col("_edge"), True), (inner, False))))
+    cells = rows.select(*key_cols, "cell_r", "_strip", F.explode(tagged).alias("_c"))
+
+    centre = G.cell_center(F.col("_c.q"), r, s)
+    moved = lambda ring: F.transform(ring, lambda p: F.struct((p["x"] - centre["x"]).alias("x"), (p["y"] - centre["y"]).alias("y")))
+    parts = F.transform("_strip", lambda ring: G.clip_ring(moved(ring), G.cell_planes(s)))
+    sizes = F.transform(parts, lambda part: F.struct(G.clipped_area(part).alias("area"), G.clipped_length(part).alias("length")))
+    # The outline comes first and adds area, holes take it away.
+    summed = F.aggregate(
+        sizes, F.struct(F.lit(None).cast("double").alias("area"), F.lit(0.0).alias("length")),
+        lambda total, part: F.struct(
+            F.coalesce(total["area"] - part["area"], part["area"]).alias("area"), (total["length"] + part["length"]).alias("length")
+        ),
+    )
+    full = F.struct(F.lit(G.cell_area(s)).alias("area"), F.lit(6 * s).alias("length"))
+    measured = cells.select(*key_cols, F.col("_c.q").alias("cell_q"), "cell_r", F.explode(F.array(F.when(F.col("_c.cut"), summed).otherwise(full))).alias("_m"))
+    area, slack = F.col("_m.area"), F.col("_m.length") * rounding_m
+    return measured.where(area > slack).select(
+        *key_cols, "cell_q", "cell_r", area.alias("shared_m2"), (area >= F.lit(G.cell_area(s)) - slack).alias("whole")
+    )
+
+
+def current_outlines(areas: DataFrame, edition: str = CURRENT_EDITION) -> DataFrame:
+    """Valid outlines of one edition on the plane (postcode, xy), stored once for several uses."""
+    return cut_lineage(valid_polygons(areas.where(F.col("edition") == edition)).select("postcode", "xy"))
+
+
+def covering_cells(outlines: DataFrame, resolution: float = G.DEFAULT_CELL_EDGE_M) -> DataFrame:
+    """Cells of each postcode in the modes ``cover`` and ``contain``: (postcode, mode, cell_q, cell_r)."""
+    modes = F.when(F.col("whole"), F.array(F.lit("cover"), F.lit("contain"))).otherwise(F.array(F.lit("cover")))
+    return shared_areas(outlines, ["postcode"], resolution).select("postcode", F.explode(modes).alias("mode"), "cell_q", "cell_r")
+
+
+def cell_losses(outlines: DataFrame, cells: DataFrame, resolution: float = G.DEFAULT_CELL_EDGE_M) -> DataFrame:
+    """What each postcode's cells miss of its outline: (postcode, cells, outside_cells, area_m2, lost_m2).
+
+    ``outside_cells`` share no area with the outline. ``lost_m2`` is the part of the outline in none of its cells.
+    """
+    shared = shared_areas(outlines, ["postcode"], resolution).select("postcode", "cell_q", "cell_r", "shared_m2")
+    found = cells.select("postcode", "cell_q", "cell_r").join(shared, ["postcode", "cell_q", "cell_r"], "left")
+    sums = found.groupBy("postcode").agg(
+        F.count(F.lit(1)).alias("cells"), F.count_if(F.col("shared_m2").isNull()).alias("outside_cells"),
+        F.coalesce(F.sum("shared_m2"), F.lit(0.0)).alias("_in"),
+    )
+    area = outlines.select("postcode", G.polygon_area(F.col("xy")).alias("area_m2"))
+    return sums.join(area, "postcode").select(
+        "postcode", "cells", "outside_cells", "area_m2", F.greatest(F.lit(0.0), F.col("area_m2") - F.col("_in")).alias("lost_m2")
+    )
+
+
+def compare_cell_sizes(outlines: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+    """For each cell edge in metres: cells, postcodes too small to hold a cell's centre, and the share of area lost.
+
+    A postcode is too small if its only cell is that of its first vertex and that cell's centre lies outside.
+    """
+    def summary(size):
+        cells = cut_lineage(polygons_to_cells(outlines, ["postcode"], size))
+        at = G.cell_center(F.col("cell_q"), F.col("cell_r"), float(size))
+        alone = cells.groupBy("postcode").agg(F.count(F.lit(1)).alias("n"), F.any_value("cell_q").alias("cell_q"), F.any_value("cell_r").alias("cell_r"))
+        small = alone.where("n = 1").join(outlines, "postcode").select(
+            F.count_if(~G.point_in_polygon(F.col("xy"), at["x"], at["y"])).alias("too_small")
+        )
+        listed = cells.groupBy("cell_q", "cell_r").agg(F.count(F.lit(1)).alias("n")).agg(
+            F.count(F.lit(1)).alias("cells"), F.count_if(F.col("n") > 1).alias("shared_cells")
+        )
+        lost = cell_losses(outlines, cells, size).agg(
+            F.count(F.lit(1)).alias("postcodes"), F.max("cells").alias("max_cells"), (F.sum("lost_m2") / F.sum("area_m2")).alias("lost_share")
         )
-        return cells.unionByName(fallback).distinct().withColumn("mode", F.lit(mode))
-    cand = rows.select(
-        *key_cols, "xy", "cell_r",
-        F.explode(
-            F.sequence(
-                (F.floor(F.col("_xmin") / w - F.col("cell_r") / 2) - pad).cast("bigint"),
-                (F.ceil(F.col("_xmax") / w - F.col("cell_r") / 2) + pad).cast("bigint"),
-            )
-        ).alias("cell_q"),
+        one_row_each = lost.withColumn("k", F.lit(size)).join(listed.withColumn("k", F.lit(size)), "k").join(small.withColumn("k", F.lit(size)), "k")
+        return one_row_each.where("postcodes > 0").select(
+            F.col("k").alias("resolution_m"), "postcodes", "cells", "max_cells", "too_small", "shared_cells", "lost_share"
+        )
+
+    return functools.reduce(DataFrame.unionByName, map(summary, sizes))
+
+
+def spatial_checks(outlines: DataFrame, cells: DataFrame, totals: DataFrame, spread: DataFrame, rounding: float = 1e-9) -> DataFrame:
+    """Per postcode with cells: do they lie on its outline, how much area do they lose, and is its capacity conserved?
+
+    ``totals`` holds (postcode, total_kw) and ``spread`` the capacity_kw of each cell. The job that reads the result
+    fails if a cell shares no area with its outline, or if a postcode's cells don't sum to its total.
+    """
+    sums = spread.groupBy("postcode").agg(F.sum("capacity_kw").alias("spread_kw"))
+    found = cell_losses(outlines, cells).join(totals, "postcode", "left").join(sums, "postcode", "left")
+    off = F.coalesce(F.abs(F.col("spread_kw") - F.col("total_kw")), F.when(F.col("total_kw").isNull(), 0.0).otherwise(F.abs("total_kw")))
+    fail = lambda wrong, text, name: F.when(wrong, F.raise_error(F.concat(F.lit("postcode "), "postcode", F.lit(text)))).otherwise(F.col(name)).alias(name)
+    return found.select(
+        "postcode", "cells", fail(F.col("outside_cells") > 0, ": a cell lies off its outline", "outside_cells"),
+        (F.col("area_m2") / 1e6).alias("area_km2"), (F.col("lost_m2") / F.col("area_m2")).alias("lost_share"), "total_kw",
+        fail(off > rounding * F.greatest(F.lit(1.0), F.abs("total_kw")), ": its cells don't sum to its total", "spread_kw"),
     )
-    c = G.cell_center(F.col("cell_q"), F.col("cell_r"), s)
-    corners = G.cell_corners(F.col("cell_q"), F.col("cell_r"), s)
-    corners_in = F.transform(corners, lambda p: G.point_in_polygon(xy, p["x"], p["y"]))
-    hex_ring = F.concat(corners, F.array(corners[0]))
-    vertex_in_hex = F.exists(F.flatten(xy), lambda p: G.point_in_ring(hex_ring, p["x"], p["y"]))
-    edge_cross = F.exists(xy, lambda ring: G.rings_cross(ring, hex_ring))
-    if mode == "cover":
-        keep = G.point_in_polygon(xy, c["x"], c["y"]) | F.exists(corners_in, lambda b: b) | vertex_in_hex | edge_cross
-    else:
-        keep = F.forall(corners_in, lambda b: b) & ~vertex_in_hex & ~edge_cross
-    return cand.where(keep).select(*key_cols, "cell_q", "cell_r").withColumn("mode", F.lit(mode))
 
 
 def postcode_cells(
     areas: DataFrame, resolution: float = G.DEFAULT_CELL_EDGE_M, mode: str = "center", edition: str = CURRENT_EDITION
 ) -> DataFrame:
     """Cells of each valid postal-area polygon of one edition."""
-    polys = cut_lineage(valid_polygons(areas.where(F.col("edition") == edition)).select("postcode", "xy"))
-    return cut_lineage(polygons_to_cells(polys, ["postcode"], resolution, mode))
+    return cut_lineage(polygons_to_cells(current_outlines(areas, edition), ["postcode"], resolution, mode))
 
 
 # --- points to regions ---------------------------------------------------------------------

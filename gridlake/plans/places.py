@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlake.operators import capacity, demand, regression, spatial, weather
 from gridlake.plans import series
-from gridlake.sources.tables import read_table
+from gridlake.sources.tables import cut_lineage, read_table
 
 
 def _t(spark, folder, name):
@@ -25,7 +25,6 @@ GEOMETRY_REJECTS = "silver.postcode_geometry_rejects"
 def polygon_validity(spark: SparkSession, folder: str) -> DataFrame:
     """Validity of every outline; invalid rows are written to the rejected-geometry table."""
     from gridlake.plans import catalog
-    from gridlake.sources.tables import cut_lineage
 
     areas = _t(spark, folder, "postcode_areas")
     checked = cut_lineage(spatial.polygon_rings(areas).drop("rings"))
@@ -48,6 +47,18 @@ def postcode_cells(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.postcode_cells(_t(spark, folder, "postcode_areas"))
 
 
+def postcode_cells_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells that share area with each postcode (``cover``), and those wholly inside it (``contain``)."""
+    return spatial.covering_cells(spatial.current_outlines(_t(spark, folder, "postcode_areas")))
+
+
+def cell_size_comparison(
+    spark: SparkSession, folder: str, sizes: tuple[int, ...] = (10_000, 5_000, 2_500, 1_250)
+) -> DataFrame:
+    """What each size of grid cell costs in cells, and loses of the postcodes' area."""
+    return spatial.compare_cell_sizes(spatial.current_outlines(_t(spark, folder, "postcode_areas")), sizes)
+
+
 def postcode_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return capacity.postcode_capacity(_t(spark, folder, "postcode_installs"))
 
@@ -74,6 +85,15 @@ def areal_interpolate(spark: SparkSession, folder: str) -> DataFrame:
     return _interpolated(spark, folder, _cells(spark, folder))
 
 
+def spatial_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost area and conserved totals of each postcode's cells; reading it fails if a cell or a total is wrong."""
+    outlines = spatial.current_outlines(_t(spark, folder, "postcode_areas"))
+    cells = cut_lineage(spatial.polygons_to_cells(outlines, ["postcode"]))
+    totals = capacity.solar_totals(postcode_capacity(spark, folder))
+    spread = spatial.areal_interpolate(totals, _weights(spark, folder, cells))
+    return spatial.spatial_checks(outlines, cells, totals, spread)
+
+
 def _cell_regions(spark, folder, cells):
     return spatial.cell_regions(cells, _t(spark, folder, "region_areas"))
 
@@ -142,9 +162,6 @@ def idw_temperature(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-
-
-
 def edition_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Solar capacity of 2016 postcodes moved to 2021 postcodes by dwellings."""
     totals = capacity.solar_totals(postcode_capacity(spark, folder))

@@ -23,7 +23,11 @@ from gridlake.sources.tables import read_table
     ("POLYGON ((0 0, 1 1, 2 2, 0 0))", "zero_area"),
     ("POLYGON ((0 0, 2 2, 2 0, 0 1, 0 0))", "self_intersection"),
     ("POLYGON ((0 0, 1 1, 1 0, 0 1, 0 0))", "self_intersection"),  # its halves cancel out, but enclose an area
+    ("POLYGON ((0 0, 1 1, 2 2, 2 0, 1 1, 0 2, 0 0))", "self_intersection"),  # two loops that meet at a vertex, likewise
     ("POLYGON ((0 0, 2 0, 1 0, 0 0))", "zero_area"),
+    ("POLYGON ((150.1 -33.1, 150.2 -33.2, 150.3 -33.3, 150.1 -33.1))", "zero_area"),
+    ("POLYGON ((0 0, 1 0, 1 1, 1 0, 0 0))", "zero_area"),  # there and back along the same way
+    ("POLYGON ((150 -33, 150.0000005 -33, 150 -33.0000005, 150 -33))", None),  # a few centimetres wide
     ("POLYGON\n((0 0,\t1 0,\n1\t1, 0 1,\r\n0 0))", None),
     ("polygon((0 0, 1 0, 1 1, 1 1, 0 1, 0 0))", None),
     ("POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1))", None),
