@@ -47,6 +47,24 @@ def solar_totals(capacity: DataFrame) -> DataFrame:
     return best.select("postcode", F.col("_b.cumulative_kw").alias("total_kw"))
 
 
+def install_revisions(installs: DataFrame) -> DataFrame:
+    """How much each publication changed the capacity that the one before gave for the same month.
+
+    One row per technology, install month and publication after the month's first. ``growth`` is the new total over
+    the old one, and ``lag_months`` how old the month was when the old one came out. Repeated rows count once.
+    """
+    month = ["technology", "install_month"]
+    totals = installs.distinct().groupBy(*month, "published_on").agg(F.sum("capacity_kw").alias("total_kw"))
+    in_order = Window.partitionBy(*month).orderBy("published_on")
+    before = totals.withColumns({f"previous_{c}": F.lag(c).over(in_order) for c in ("published_on", "total_kw")})
+    months = lambda c: F.year(c) * 12 + F.month(c)
+    return before.where(F.col("previous_published_on").isNotNull()).select(
+        *month, "published_on", "previous_published_on", F.col("previous_total_kw").alias("previous_kw"), "total_kw",
+        F.when(F.col("previous_total_kw") != 0, F.col("total_kw") / F.col("previous_total_kw")).alias("growth"),
+        (months("previous_published_on") - months("install_month")).alias("lag_months"),
+    )
+
+
 def capacity_per_dwelling(capacity: DataFrame, blocks: DataFrame) -> DataFrame:
     """Installed solar per dwelling for each postcode."""
     totals = solar_totals(capacity).withColumnRenamed("total_kw", "solar_kw")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.market_time import parse_interval, with_market_parts
@@ -133,6 +133,24 @@ def latest_demand(clean: DataFrame) -> DataFrame:
     return latest(clean, ["interval_start", "network_region"]).select(*DEMAND_COLUMNS)
 
 
+def demand_revisions(clean: DataFrame) -> DataFrame:
+    """Every published version of each demand reading, with the period in which it was the latest.
+
+    At any instant, a key shows the latest of its rows landed by then. A version lasts while the shown measures stay
+    the same: landing them again starts none, and a value that returns after another starts a new one. ``valid_to``
+    is null for the current version. A window holds one key's publications only.
+    """
+    key = ["interval_start", "network_region"]
+    measures = F.struct("demand_mw", "demand_gross_mw")
+    shown = latest(clean.select(*key, *LANDING_ORDER, "demand_mw", "demand_gross_mw"), [*key, "landed_at"], ["source_file", "line_no"])
+    in_time = Window.partitionBy(*key).orderBy("landed_at")
+    changed = shown.withColumn("_last", F.lag(measures).over(in_time)).where(~F.col("_last").eqNullSafe(measures))
+    return changed.select(
+        *key, F.row_number().over(in_time).alias("version"), F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(in_time).alias("valid_to"), "demand_mw", "demand_gross_mw",
+    )
+
+
 def _latest_from_bronze(bronze: DataFrame, keys: dict, payload: dict, columns: list[str]) -> DataFrame:
     """Type, deduplicate and drop bad keys in one pass over bronze rows.
 

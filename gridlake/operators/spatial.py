@@ -564,8 +564,9 @@ def expand_to_level0(compacted: DataFrame) -> DataFrame:
     The parent map sends (q, r) to ((3q + r) / 7, (2r - q) / 7) rounded; its
     exact inverse sends (Q, R) to (2Q - R, Q + 3R), the central child. The
     other children lie within two steps of it, so the 25 nearby candidates
-    are tested against the parent map.
+    are tested against the parent map. Other columns stay with the cells.
     """
+    extra = [c for c in compacted.columns if c not in ("postcode", "level", "cell_q", "cell_r")]
     cur = compacted
     while True:
         top = cur.agg(F.max("level")).first()[0]
@@ -578,15 +579,15 @@ def expand_to_level0(compacted: DataFrame) -> DataFrame:
         base_r = F.col("cell_q") + F.lit(3) * F.col("cell_r")
         offs = F.array(*[F.struct(F.lit(dq).alias("dq"), F.lit(dr).alias("dr")) for dq in range(-2, 3) for dr in range(-2, 3)])
         cand = hi.select(
-            "postcode", "level", F.col("cell_q").alias("_Q"), F.col("cell_r").alias("_R"),
+            *extra, "postcode", "level", F.col("cell_q").alias("_Q"), F.col("cell_r").alias("_R"),
             base_q.alias("_bq"), base_r.alias("_br"), F.explode(offs).alias("_o"),
         ).select(
-            "postcode", "level", "_Q", "_R",
+            *extra, "postcode", "level", "_Q", "_R",
             (F.col("_bq") + F.col("_o.dq")).alias("cell_q"), (F.col("_br") + F.col("_o.dr")).alias("cell_r"),
         )
         p = G.parent_cell(F.col("cell_q"), F.col("cell_r"))
         kids = cand.where((p["q"] == F.col("_Q")) & (p["r"] == F.col("_R"))).select(
-            "postcode", (F.col("level") - 1).alias("level"), "cell_q", "cell_r"
+            *extra, "postcode", (F.col("level") - 1).alias("level"), "cell_q", "cell_r"
         )
         cur = lo.unionByName(kids)
 

@@ -63,6 +63,11 @@ def postcode_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return capacity.postcode_capacity(_t(spark, folder, "postcode_installs"))
 
 
+def install_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How later publications change the installed capacity of a month, to judge how far recent months fall short."""
+    return capacity.install_revisions(_t(spark, folder, "postcode_installs"))
+
+
 def capacity_per_dwelling(spark: SparkSession, folder: str) -> DataFrame:
     return capacity.capacity_per_dwelling(postcode_capacity(spark, folder), _t(spark, folder, "dwelling_blocks"))
 
@@ -116,6 +121,12 @@ def compact_cells(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.compact_cells(postcode_cells(spark, folder))
 
 
+def cell_compaction_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells regained from their compacted form, with the level each came from."""
+    compacted = compact_cells(spark, folder).withColumn("from_level", F.col("level"))
+    return spatial.expand_to_level0(compacted).select("postcode", "cell_q", "cell_r", "from_level")
+
+
 def region_capacity_monthly(spark: SparkSession, folder: str) -> DataFrame:
     cells = _cells(spark, folder)
     return capacity.region_capacity_monthly(

@@ -29,6 +29,16 @@ dw AS (SELECT postcode, sum(dwellings) AS dwellings FROM dwelling_blocks WHERE p
 SELECT tot.postcode, solar_kw, dwellings, CASE WHEN dwellings <> 0 THEN solar_kw / dwellings END AS kw_per_dwelling
 FROM tot LEFT JOIN dw USING (postcode)"""
 
+INSTALL_REVISIONS_SQL = """
+WITH t AS (
+  SELECT technology, install_month, published_on, sum(capacity_kw) AS total_kw
+  FROM (SELECT DISTINCT * FROM postcode_installs) GROUP BY ALL)
+SELECT b.technology, b.install_month, b.published_on, a.published_on AS previous_published_on, a.total_kw AS previous_kw,
+       b.total_kw, CASE WHEN a.total_kw <> 0 THEN b.total_kw / a.total_kw END AS growth,
+       datediff('month', b.install_month, a.published_on) AS lag_months
+FROM t b JOIN t a ON a.technology = b.technology AND a.install_month = b.install_month AND a.published_on =
+  (SELECT max(published_on) FROM t c WHERE c.technology = b.technology AND c.install_month = b.install_month AND c.published_on < b.published_on)"""
+
 BOUNDARY_MISMATCH_SQL = """
 WITH a AS (SELECT postcode, geometry FROM postcode_areas WHERE edition = '2016'),
 b AS (SELECT postcode, geometry FROM postcode_areas WHERE edition = '2021')

@@ -35,6 +35,11 @@ def latest_demand_rows(spark: SparkSession, folder: str) -> DataFrame:
     return clean.latest_demand_from_bronze(_demand(spark, folder))
 
 
+def demand_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each demand reading, to reproduce reports as of any date."""
+    return clean.demand_revisions(clean_demand_rows(spark, folder))
+
+
 def clean_power_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Typed power rows with good keys."""
     return clean.clean_power(_power(spark, folder))

@@ -62,6 +62,18 @@ CLEAN_DEMAND_SQL = WITH_CLEAN + "\nSELECT * FROM clean_demand"
 LATEST_POWER_SQL = WITH_CLEAN + "\nSELECT * FROM latest_power"
 LATEST_DEMAND_SQL = WITH_CLEAN + "\nSELECT * FROM latest_demand"
 
+DEMAND_REVISION_HISTORY_SQL = WITH_CLEAN + """,
+shown AS (
+  SELECT interval_start, network_region, landed_at, demand_mw, demand_gross_mw FROM clean_demand
+  QUALIFY row_number() OVER (PARTITION BY interval_start, network_region, landed_at ORDER BY source_file DESC, line_no DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER k = 1 OR demand_mw IS DISTINCT FROM lag(demand_mw) OVER k
+         OR demand_gross_mw IS DISTINCT FROM lag(demand_gross_mw) OVER k AS starts
+  FROM shown WINDOW k AS (PARTITION BY interval_start, network_region ORDER BY landed_at))
+SELECT interval_start, network_region, row_number() OVER k AS version, landed_at AS valid_from,
+       lead(landed_at) OVER k AS valid_to, demand_mw, demand_gross_mw
+FROM marked WHERE starts WINDOW k AS (PARTITION BY interval_start, network_region ORDER BY landed_at)"""
+
 BAD_KEY_ROWS_SQL = WITH_CLEAN + """
 SELECT 'fueltech_power' AS table_name,
        CASE WHEN interval_start IS NULL THEN 'bad_interval' ELSE 'bad_key' END AS reason,

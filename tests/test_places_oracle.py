@@ -10,6 +10,7 @@ from tests.compare import assert_same
 CASES = {
     (places, "postcode_capacity"): places_sql.POSTCODE_CAPACITY_SQL,
     (places, "capacity_per_dwelling"): places_sql.CAPACITY_PER_DWELLING_SQL,
+    (places, "install_revisions"): places_sql.INSTALL_REVISIONS_SQL,
     (places, "boundary_mismatch"): places_sql.BOUNDARY_MISMATCH_SQL,
     (places, "station_weather_clean"): places_sql.STATION_WEATHER_CLEAN_SQL,
     (series, "resample_hourly"): places_sql.RESAMPLE_HOURLY_SQL,

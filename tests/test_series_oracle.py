@@ -12,6 +12,7 @@ CASES = {
     "clean_demand_rows": series_sql.CLEAN_DEMAND_SQL,
     "latest_power_rows": series_sql.LATEST_POWER_SQL,
     "latest_demand_rows": series_sql.LATEST_DEMAND_SQL,
+    "demand_revision_history": series_sql.DEMAND_REVISION_HISTORY_SQL,
     "bad_key_rows": series_sql.BAD_KEY_ROWS_SQL,
     "daily_minimum_demand": series_sql.DAILY_MINIMUM_DEMAND_SQL,
     "minimum_demand_top_days": series_sql.MINIMUM_DEMAND_TOP_DAYS_SQL,

@@ -13,7 +13,7 @@ from gridlake.operators import capacity, spatial
 from gridlake.sources.tables import read_table
 
 
-@pytest.mark.parametrize("wkt,reason", [
+OUTLINES = [
     (None, "null"),
     ("POLYGON EMPTY", "empty"),
     ("POLYGON ((1 1, 2 x, 1 1))", "unparseable"),
@@ -36,11 +36,16 @@ from gridlake.sources.tables import read_table
     # It touches the edge with a corner, or runs along it, and stays inside.
     ("POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 4 2, 1 3, 1 1))", None),
     ("POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 4 1, 4 3, 1 3, 1 1))", None),
-])
-def test_validity_reasons(spark, wkt, reason):
-    df = spark.createDataFrame([("0001", "2021", wkt)], "postcode string, edition string, geometry string")
-    r = spatial.polygon_validity(df).first()
-    assert r.reason == reason and r.valid == (reason is None)
+]
+
+
+def test_validity_reasons(spark):
+    rows = [(str(i), "2021", wkt) for i, (wkt, _) in enumerate(OUTLINES)]
+    found = spatial.polygon_validity(spark.createDataFrame(rows, "postcode string, edition string, geometry string")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        wkt, reason = OUTLINES[int(row.postcode)]
+        assert (row.reason, row.valid) == (reason, reason is None), wkt
 
 
 def _albers_np(lon, lat):
