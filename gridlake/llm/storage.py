@@ -1,19 +1,5 @@
 """Intermediate results stored in the session's shared folder."""
 
-from __future__ import annotations
+from gridlake.sources.tables import stored
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from gridlake.sources.tables import checkpoint_root
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the stored rows.
-
-    Later steps read the files, so a lost executor costs a reread and not a recomputation.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/llm-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

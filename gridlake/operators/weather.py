@@ -7,13 +7,18 @@ one reading per station and hour by a grouped ``max`` over
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions import geometry as G
 from gridlake.functions.market_time import market_time
 from gridlake.operators import spatial
+from gridlake.sources.tables import cut_lineage, spread
 
+#: Cells that one task interpolates, for all days.
+BLOCK_CELLS = 128
 MISSING_TEMPERATURE = -9999.0
 OBS_MEASURES = ["temperature_c", "relative_humidity_pct", "cloud_cover_pct", "shortwave_wm2"]
 
@@ -24,7 +29,7 @@ def station_weather_clean(obs: DataFrame) -> DataFrame:
     packed = F.struct(
         (F.col("record_source") == "archive").alias("_arch"), "ingested_at", "record_source", *OBS_MEASURES
     )
-    best = o.groupBy("station_id", "observed_at").agg(F.max(packed).alias("_b"))
+    best = spread(o).groupBy("station_id", "observed_at").agg(F.max(packed).alias("_b"))
     mt = market_time("observed_at")
     return best.select(
         "station_id", "observed_at", F.to_date(mt).alias("market_date"), F.hour(mt).cast("int").alias("market_hour"),
@@ -118,56 +123,55 @@ def idw_temperature(clean: DataFrame, stations: DataFrame, cells: DataFrame, k:
     The k nearest stations of a cell depend only on which stations report
     that day, and those sets repeat from day to day. So the choice (and its
     weights) is made once per (cell, set of reporting stations) by ranking
-    that set by planar distance, ties by smaller station_id; every
-    (cell, day) then joins its chosen stations' values by key and sums them
-    in an ordinary aggregate. A station at distance 0 gives its own value.
+    that set by planar distance, ties by smaller station_id. A day is one row
+    with its stations' values in the order of that set. Cells are dealt into
+    blocks that each get every day, so a (cell, day) first exists as a row of
+    the result: nothing is shuffled or aggregated for it. A station at
+    distance 0 gives its own value.
     """
     daily = clean.where(F.col("temperature_c").isNotNull()).groupBy("station_id", "market_date").agg(
         F.avg("temperature_c").alias("v")
     )
     p = G.albers(F.col("lon"), F.col("lat"))
     st = stations.select("station_id", p["x"].alias("sx"), p["y"].alias("sy"))
-    day_sets = daily.join(st, "station_id").groupBy("market_date").agg(
-        F.array_sort(F.collect_list(F.struct("station_id", "sx", "sy"))).alias("avail")
-    ).withColumn("pattern", F.xxhash64("avail"))
-    patterns = day_sets.select("pattern", "avail").dropDuplicates(["pattern"])
+    reports = daily.join(st, "station_id").groupBy("market_date").agg(
+        F.array_sort(F.collect_list(F.struct("station_id", "sx", "sy", "v"))).alias("_s")
+    )
+    days = cut_lineage(reports.select(
+        "market_date", F.transform("_s", lambda s: s["v"]).alias("values"),
+        F.transform("_s", lambda s: F.struct(s["station_id"], s["sx"], s["sy"])).alias("avail"),
+    ).withColumn("pattern", F.xxhash64("avail")))
+    patterns = days.select("pattern", "avail").dropDuplicates(["pattern"])
     c = G.cell_center(F.col("cell_q"), F.col("cell_r"), resolution)
     cell_xy = cells.select("cell_q", "cell_r").distinct().select(
         "cell_q", "cell_r", c["x"].alias("cx"), c["y"].alias("cy")
     )
-    lo, hi = daily.agg(F.min("market_date"), F.max("market_date")).first()
-    if lo is None:
-        lo = hi = "1970-01-01"
-    # Every cell on every day with a value: expand cells over the day range, then equi-join the days.
-    cell_days = cell_xy.select(
-        "cell_q", "cell_r", "cx", "cy", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("market_date")
-    ).join(day_sets.select("market_date", "pattern"), "market_date")
-    cell_patterns = cell_days.select("cell_q", "cell_r", "cx", "cy", "pattern").distinct().join(patterns, "pattern")
+    blocks = max(1, math.ceil(cell_xy.count() / BLOCK_CELLS))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    cell_patterns = cell_xy.withColumn("block", F.pmod(F.hash("cell_q", "cell_r"), F.lit(blocks))).repartition(
+        blocks, "block"
+    ).join(patterns.select("*", every_block), "block")
     ranked = F.slice(
         F.array_sort(F.transform(
             F.col("avail"),
-            lambda s: F.struct(
+            lambda s, at: F.struct(
                 ((s["sx"] - F.col("cx")) * (s["sx"] - F.col("cx")) + (s["sy"] - F.col("cy")) * (s["sy"] - F.col("cy"))).alias("d2"),
-                s["station_id"].alias("station_id"),
+                s["station_id"].alias("station_id"), at.alias("at"),
             ),
         )),
         1, k,
     )
-    exact = F.filter(ranked, lambda s: s["d2"] == 0)
-    half = power / 2.0
-    weighted = F.when(
-        F.size(exact) > 0, F.array(F.struct(exact[0]["station_id"].alias("station_id"), F.lit(1.0).alias("w")))
-    ).otherwise(F.transform(ranked, lambda s: F.struct(
-        s["station_id"].alias("station_id"), (F.lit(1.0) / F.pow(s["d2"], F.lit(half))).alias("w")
-    )))
-    choice = cell_patterns.select(
-        "cell_q", "cell_r", "pattern", F.size(ranked).cast("int").alias("stations"),
-        F.explode(weighted).alias("_s"),
-    ).select("cell_q", "cell_r", "pattern", "stations", F.col("_s.station_id").alias("station_id"), F.col("_s.w").alias("w"))
-    j = cell_days.select("cell_q", "cell_r", "market_date", "pattern").join(
-        choice, ["cell_q", "cell_r", "pattern"]
-    ).join(daily, ["station_id", "market_date"])
-    return j.groupBy("cell_q", "cell_r", "market_date").agg(
-        (F.sum(F.col("w") * F.col("v")) / F.sum("w")).alias("temperature_c"),
-        F.max("stations").alias("stations"),
+    nearest = [F.get("ranked", F.lit(i)) for i in range(k)]
+    at_station = nearest[0]["d2"] == 0
+    weights = [F.when(at_station, F.lit(float(i == 0))).otherwise(F.lit(1.0) / F.pow(s["d2"], F.lit(power / 2.0)))
+               for i, s in enumerate(nearest)]
+    choice = cell_patterns.select("block", "pattern", "cell_q", "cell_r", ranked.alias("ranked")).select(
+        "block", "pattern", "cell_q", "cell_r", F.size("ranked").cast("int").alias("stations"),
+        *[s["at"].alias(f"at{i}") for i, s in enumerate(nearest)], *[w.alias(f"w{i}") for i, w in enumerate(weights)],
     )
+    j = choice.join(days.select("market_date", "values", "pattern", every_block), ["block", "pattern"])
+    # Where fewer than k stations report, the others have neither place nor weight.
+    used = [F.col(f"w{i}") > 0 for i in range(k)]
+    total = sum(F.when(u, F.col(f"w{i}")).otherwise(0.0) for i, u in enumerate(used))
+    weighted = sum(F.when(u, F.col(f"w{i}") * F.get("values", F.col(f"at{i}"))).otherwise(0.0) for i, u in enumerate(used))
+    return j.select("cell_q", "cell_r", "market_date", (weighted / total).alias("temperature_c"), "stations")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -58,3 +60,12 @@ def test_archive_restatement_wins_and_sentinel_is_missing(spark):
        "cloud_cover_pct double, shortwave_wm2 double, record_source string, ingested_at timestamp")
     (r,) = weather.station_weather_clean(obs).collect()
     assert (r.record_source, r.temperature_c, r.market_hour) == ("archive", None, 10)
+
+
+def test_no_row_per_cell_and_day_is_shuffled_or_aggregated(spark, folder):
+    clean = weather.station_weather_clean(read_table(spark, folder, "weather_obs"))
+    cells = spark.range(300).select((F.col("id") % 20).alias("cell_q"), F.floor(F.col("id") / 20).alias("cell_r"))
+    got = weather.idw_temperature(clean, read_table(spark, folder, "weather_stations"), cells)
+    above_join = re.split(r"\w*Join", got._jdf.queryExecution().executedPlan().toString())[0]
+    assert "Exchange" not in above_join and "Aggregate" not in above_join
+    assert got.count() == 300 * clean.where("temperature_c is not null").select("market_date").distinct().count()
