@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.market_time import parse_interval, with_market_parts
+from gridlake.sources.tables import spread
 
 POWER_COLUMNS = [
     "interval_start", "market_time", "market_date", "market_hour", "network_region",
@@ -115,11 +116,12 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LANDING_OR
     """One row per key: the row greatest by ``order`` (compared left to right).
 
     Values are never mixed between rows: the whole row travels in one struct.
-    Identical repeats collapse to one. Planned as partial + final aggregation.
+    Identical repeats collapse to one. Planned as partial + final aggregation,
+    both over evenly dealt rows, since each sorts the rows of its task.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    out = df.groupBy(*keys).agg(F.max(packed).alias("_row"))
+    out = spread(df).groupBy(*keys).agg(F.max(packed).alias("_row"))
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in list(order) + rest]).select(*df.columns)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from gridlake.operators import clean
 from gridlake.operators.quality import Expectation
 from gridlake.plans import catalog, places, series, silver
 from tests.compare import normalise
@@ -72,3 +73,10 @@ def test_materialized_view_stores_checked_rows(spark):
     )
     assert sorted(r.check_id for r in out.collect()) == [0, 1, 2, 3, 4]
     assert spark.catalog.getTable("bronze.pipeline_check").description
+
+
+@pytest.mark.parametrize("query", [
+    lambda spark, folder: clean.latest_power(series.clean_power_rows(spark, folder)),
+])
+def test_scanned_rows_are_dealt_evenly_before_they_are_sorted(spark, folder, query):
+    assert "Sort" not in _plan(query(spark, folder)).split("Exchange")[-1]
