@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlake.operators import capacity, demand, regression, spatial, weather
 from gridlake.plans import series
-from gridlake.sources.tables import cut_lineage, read_table
+from gridlake.sources.tables import cut_lineage, read_table, stored
 
 
 def _t(spark, folder, name):
@@ -188,17 +188,19 @@ def minimum_demand_drivers(spark: SparkSession, folder: str) -> DataFrame:
 def _forecast_inputs(spark, folder):
     from gridlake.operators import forecast
 
-    temp = forecast.market_temperature(station_weather_clean(spark, folder))
-    cap = forecast.market_capacity(postcode_capacity(spark, folder))
-    return series.latest_demand_rows(spark, folder), temp, cap
+    # Features join these several times, and the model reads the features in several passes.
+    temp = stored(forecast.market_temperature(station_weather_clean(spark, folder)))
+    cap = stored(forecast.market_capacity(postcode_capacity(spark, folder)))
+    latest_demand = stored(series.latest_demand_rows(spark, folder))
+    return latest_demand, temp, cap, stored(forecast.feature_rows(latest_demand, temp, cap))
 
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-day hourly demand forecast per region with the forecast daytime minimum."""
     from gridlake.operators import forecast
 
-    ld, temp, cap = _forecast_inputs(spark, folder)
-    model = forecast.fit(forecast.feature_rows(ld, temp, cap))
+    ld, temp, cap, features = _forecast_inputs(spark, folder)
+    model = forecast.fit(features)
     return forecast.forecast_next_day(model, forecast.next_day_inputs(ld, temp, cap))
 
 
@@ -206,5 +208,4 @@ def demand_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the forecast model against next-day persistence."""
     from gridlake.operators import forecast
 
-    ld, temp, cap = _forecast_inputs(spark, folder)
-    return forecast.backtest(forecast.feature_rows(ld, temp, cap))
+    return forecast.backtest(_forecast_inputs(spark, folder)[-1])

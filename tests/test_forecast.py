@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from gridlake.operators import forecast
 from gridlake.plans import places
 
 
@@ -24,3 +25,12 @@ def test_forecast_covers_next_day_hours_with_one_daytime_minimum(spark, folder):
         if day:
             low = min(day, key=lambda r: (r.forecast_demand_mw, r.market_hour))
             assert all(r.daytime_min_mw == low.forecast_demand_mw and r.daytime_min_hour == low.market_hour for r in rs)
+
+
+def test_the_model_reads_stored_features(spark, folder, monkeypatch):
+    seen = []
+    monkeypatch.setattr(forecast, "fit", lambda features, fit=forecast.fit: seen.append(features) or fit(features))
+    places.demand_forecast(spark, folder)
+    places.demand_forecast_backtest(spark, folder)
+    assert len(seen) == 2
+    assert not any("Join" in features._jdf.queryExecution().executedPlan().toString() for features in seen)
