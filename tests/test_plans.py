@@ -79,6 +79,7 @@ def test_materialized_view_stores_checked_rows(spark):
     lambda spark, folder: clean.latest_power(series.clean_power_rows(spark, folder)),
     series.latest_power_rows,
     series.series_inventory,
+    series.monthly_energy,
 ])
 def test_scanned_rows_are_dealt_evenly_before_they_are_sorted(spark, folder, query):
     assert "Sort" not in _plan(query(spark, folder)).split("Exchange")[-1]
