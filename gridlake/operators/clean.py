@@ -3,9 +3,9 @@
 Bronze rows keep the landed text. Cleaning parses the interval to an instant
 and market-time parts, normalises keys, and sets aside rows whose keys are
 unusable with a reason. ``latest`` keeps one reading per key, the most
-recently landed one, through a grouped ``max`` over a struct: Spark plans it
-as a partial aggregate before the shuffle, so a key landed many times (even a
-third of all rows) collapses map-side instead of loading one task.
+recently landed one: a grouped ``max`` over a struct reduces each task's share
+of a key before the shuffle by key, so a key landed many times (even a third of
+all rows) does not load one task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.market_time import parse_interval, with_market_parts
-from gridlake.sources.tables import spread
+from gridlake.sources.tables import greatest_row
 
 POWER_COLUMNS = [
     "interval_start", "market_time", "market_date", "market_hour", "network_region",
@@ -116,12 +116,11 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LANDING_OR
     """One row per key: the row greatest by ``order`` (compared left to right).
 
     Values are never mixed between rows: the whole row travels in one struct.
-    Identical repeats collapse to one. Planned as partial + final aggregation,
-    both over evenly dealt rows, since each sorts the rows of its task.
+    Identical repeats collapse to one.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    out = spread(df).groupBy(*keys).agg(F.max(packed).alias("_row"))
+    out = greatest_row(df, keys, packed)
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in list(order) + rest]).select(*df.columns)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridlake.functions import geometry as G
 from gridlake.functions.market_time import market_time
 from gridlake.operators import spatial
-from gridlake.sources.tables import cut_lineage, spread
+from gridlake.sources.tables import cut_lineage, greatest_row
 
 #: Cells that one task interpolates, for all days.
 BLOCK_CELLS = 128
@@ -29,12 +29,12 @@ def station_weather_clean(obs: DataFrame) -> DataFrame:
     packed = F.struct(
         (F.col("record_source") == "archive").alias("_arch"), "ingested_at", "record_source", *OBS_MEASURES
     )
-    best = spread(o).groupBy("station_id", "observed_at").agg(F.max(packed).alias("_b"))
+    best = greatest_row(o, ["station_id", "observed_at"], packed)
     mt = market_time("observed_at")
     return best.select(
         "station_id", "observed_at", F.to_date(mt).alias("market_date"), F.hour(mt).cast("int").alias("market_hour"),
-        *[F.col(f"_b.{c}").alias(c) for c in OBS_MEASURES],
-        F.col("_b.record_source").alias("record_source"), F.col("_b.ingested_at").alias("ingested_at"),
+        *[F.col(f"_row.{c}").alias(c) for c in OBS_MEASURES],
+        F.col("_row.record_source").alias("record_source"), F.col("_row.ingested_at").alias("ingested_at"),
     )
 
 

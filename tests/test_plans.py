@@ -83,3 +83,11 @@ def test_materialized_view_stores_checked_rows(spark):
 ])
 def test_scanned_rows_are_dealt_evenly_before_they_are_sorted(spark, folder, query):
     assert "Sort" not in _plan(query(spark, folder)).split("Exchange")[-1]
+
+
+@pytest.mark.parametrize("query", [
+    series.latest_power_rows,
+])
+def test_readings_are_dealt_by_number_and_not_by_compressed_size(spark, folder, query):
+    exchanges = [line for line in _plan(query(spark, folder)).splitlines() if "Exchange" in line]
+    assert all("REPARTITION_BY_NUM" in line for line in exchanges[-2:])
