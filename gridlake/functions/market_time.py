@@ -16,20 +16,21 @@ MARKET_OFFSET = "+10:00"
 MARKET_OFFSET_SECONDS = 10 * 3600
 
 # `yyyy-MM-ddTHH:mm:ss`, optionally followed by `Z` or `+HH:mm` / `-HH:mm`.
-ISO_INTERVAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
-_ISO_WITH_ZONE = "yyyy-MM-dd'T'HH:mm:ssXXX"
+ISO_INTERVAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?\z"
+_LENGTH_WITHOUT_ZONE = len("yyyy-MM-ddTHH:mm:ss")
 
 
 def parse_interval(text: Column | str) -> Column:
     """Instant (TIMESTAMP) named by interval text, or null when it is bad.
 
     The text is trimmed; an impossible date or time, or any other shape,
-    gives null. Text without an offset is read as market time.
+    gives null. Text without an offset is read as market time. The pattern
+    admits one shape only, so a cast reads it, several times faster than a
+    parser with a format.
     """
     t = F.trim(F.col(text) if isinstance(text, str) else text)
-    zoned = F.when(t.rlike(_HAS_ZONE_PATTERN), t).otherwise(F.concat(t, F.lit(MARKET_OFFSET)))
-    return F.when(t.rlike(ISO_INTERVAL_PATTERN), F.try_to_timestamp(zoned, F.lit(_ISO_WITH_ZONE)))
+    zoned = F.when(F.length(t) == _LENGTH_WITHOUT_ZONE, F.concat(t, F.lit(MARKET_OFFSET))).otherwise(t)
+    return F.when(t.rlike(ISO_INTERVAL_PATTERN), zoned.try_cast("timestamp"))
 
 
 def market_time(instant: Column | str) -> Column:

@@ -8,6 +8,7 @@ one reading per station and hour by a grouped ``max`` over
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +24,20 @@ MISSING_TEMPERATURE = -9999.0
 OBS_MEASURES = ["temperature_c", "relative_humidity_pct", "cloud_cover_pct", "shortwave_wm2"]
 
 
-def station_weather_clean(obs: DataFrame) -> DataFrame:
-    """One reading per (station_id, observed_at): archive preferred, then latest ingested."""
+def station_weather_clean(obs: DataFrame, measures: Sequence[str] = OBS_MEASURES) -> DataFrame:
+    """One reading per (station_id, observed_at): archive preferred, then latest ingested.
+
+    Only ``measures`` are read and returned. If rows tie, the one with the greatest measures counts, in their order.
+    """
     o = obs.withColumn("temperature_c", F.when(F.col("temperature_c") != MISSING_TEMPERATURE, F.col("temperature_c")))
     packed = F.struct(
-        (F.col("record_source") == "archive").alias("_arch"), "ingested_at", "record_source", *OBS_MEASURES
+        (F.col("record_source") == "archive").alias("_arch"), "ingested_at", "record_source", *measures
     )
     best = greatest_row(o, ["station_id", "observed_at"], packed)
     mt = market_time("observed_at")
     return best.select(
         "station_id", "observed_at", F.to_date(mt).alias("market_date"), F.hour(mt).cast("int").alias("market_hour"),
-        *[F.col(f"_row.{c}").alias(c) for c in OBS_MEASURES],
+        *[F.col(f"_row.{c}").alias(c) for c in measures],
         F.col("_row.record_source").alias("record_source"), F.col("_row.ingested_at").alias("ingested_at"),
     )
 

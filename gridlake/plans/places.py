@@ -189,7 +189,8 @@ def _forecast_inputs(spark, folder):
     from gridlake.operators import forecast
 
     # Features join these several times, and the model reads the features in several passes.
-    temp = stored(forecast.market_temperature(station_weather_clean(spark, folder)))
+    readings = weather.station_weather_clean(_t(spark, folder, "weather_obs"), ["temperature_c"])
+    temp = stored(forecast.market_temperature(readings))
     cap = stored(forecast.market_capacity(postcode_capacity(spark, folder)))
     latest_demand = stored(series.latest_demand_rows(spark, folder))
     return latest_demand, temp, cap, stored(forecast.feature_rows(latest_demand, temp, cap))

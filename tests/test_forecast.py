@@ -34,3 +34,11 @@ def test_the_model_reads_stored_features(spark, folder, monkeypatch):
     places.demand_forecast_backtest(spark, folder)
     assert len(seen) == 2
     assert not any("Join" in features._jdf.queryExecution().executedPlan().toString() for features in seen)
+
+
+def test_only_temperatures_are_read_from_the_weather(spark, folder, monkeypatch):
+    seen = []
+    monkeypatch.setattr(forecast, "market_temperature", lambda clean, mean=forecast.market_temperature: seen.append(clean) or mean(clean))
+    places._forecast_inputs(spark, folder)
+    (clean,) = seen
+    assert "cloud_cover_pct" not in clean._jdf.queryExecution().executedPlan().toString()

@@ -33,7 +33,8 @@ def test_three_spellings_name_one_instant_in_any_session_zone(spark, zone):
 
 
 @pytest.mark.parametrize("text", [None, "", "n/a", "2015-02-30T00:00:00+10:00", "2015-01-01T24:00:00",
-                                  "2015-01-01 00:00:00", "2015-01-01T00:00:00+1000", "2015-1-01T00:00:00"])
+                                  "2015-01-01 00:00:00", "2015-01-01T00:00:00+1000", "2015-1-01T00:00:00",
+                                  "2015-01-01T00:00:00+10:00\n", "2015-01-01T00:00:00+18:01", "2015-01-01T00:00:60Z"])
 def test_bad_interval_text_gives_null(spark, text):
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(parse_interval("s").alias("i")).first()["i"] is None
