@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.market_time import parse_interval, with_market_parts
-from gridlake.sources.tables import greatest_row
+from gridlake.sources.tables import PARTITIONS_PER_CORE, greatest_row
 
 POWER_COLUMNS = [
     "interval_start", "market_time", "market_date", "market_hour", "network_region",
@@ -112,21 +112,24 @@ def bad_key_rows(power_bronze: DataFrame, demand_bronze: DataFrame) -> DataFrame
     return p.unionByName(d)
 
 
-def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LANDING_ORDER) -> DataFrame:
+def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LANDING_ORDER, per_core: int = 0) -> DataFrame:
     """One row per key: the row greatest by ``order`` (compared left to right).
 
     Values are never mixed between rows: the whole row travels in one struct.
-    Identical repeats collapse to one.
+    Identical repeats collapse to one. Rows are dealt over at least ``per_core`` partitions for each core.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    out = greatest_row(df, keys, packed)
+    out = greatest_row(df, keys, packed, per_core)
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in list(order) + rest]).select(*df.columns)
 
 
 def latest_power(clean: DataFrame) -> DataFrame:
-    """Most recently landed reading per (interval_start, network_region, fueltech)."""
-    return latest(clean, ["interval_start", "network_region", "fueltech"]).select(*POWER_COLUMNS)
+    """Most recently landed reading per (interval_start, network_region, fueltech).
+
+    Each fuel technology has rows of its own, so power rows are many and go to more partitions than demand rows.
+    """
+    return latest(clean, ["interval_start", "network_region", "fueltech"], per_core=PARTITIONS_PER_CORE).select(*POWER_COLUMNS)
 
 
 def latest_demand(clean: DataFrame) -> DataFrame:
@@ -152,7 +155,7 @@ def demand_revisions(clean: DataFrame) -> DataFrame:
     )
 
 
-def _latest_from_bronze(bronze: DataFrame, keys: dict, payload: dict, columns: list[str]) -> DataFrame:
+def _latest_from_bronze(bronze: DataFrame, keys: dict, payload: dict, columns: list[str], per_core: int = 0) -> DataFrame:
     """Type, deduplicate and drop bad keys in one pass over bronze rows.
 
     Rows are grouped by their typed keys straight away and groups whose key is
@@ -163,7 +166,7 @@ def _latest_from_bronze(bronze: DataFrame, keys: dict, payload: dict, columns: l
     """
     typed = bronze.select(*[c.alias(k) for k, c in keys.items()], *[c.alias(k) for k, c in payload.items()],
                           *LANDING_ORDER)
-    best = latest(typed, list(keys))
+    best = latest(typed, list(keys), per_core=per_core)
     good = F.col("interval_start").isNotNull()
     for k in keys:
         if k != "interval_start":
@@ -180,6 +183,7 @@ def latest_power_from_bronze(bronze: DataFrame) -> DataFrame:
          "fueltech": norm_fueltech("fueltech")},
         {"power_mw": F.col("power")},
         POWER_COLUMNS,
+        PARTITIONS_PER_CORE,
     )
 
 

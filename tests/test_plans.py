@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,13 @@ def test_scanned_rows_are_dealt_evenly_before_they_are_sorted(spark, folder, que
 def test_readings_are_dealt_by_number_and_not_by_compressed_size(spark, folder, query):
     exchanges = [line for line in _plan(query(spark, folder)).splitlines() if "Exchange" in line]
     assert all("REPARTITION_BY_NUM" in line for line in exchanges[-2:])
+
+
+@pytest.mark.parametrize(("partitions", "least", "most"), [(8, 64, 200), (1000, 200, 200)])
+def test_no_task_holds_many_power_rows_whatever_the_shuffle_partitions(spark, folder, partitions, least, most):
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        dealt = re.findall(r", (\d+)\), REPARTITION_BY_NUM", _plan(series.monthly_energy(spark, folder)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(dealt) == 2 and all(least <= int(n) <= most for n in dealt)
