@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.market_time import parse_interval, with_market_parts
-from gridlake.sources.tables import PARTITIONS_PER_CORE, greatest_row
+from gridlake.sources.tables import greatest_row
 
 POWER_COLUMNS = [
     "interval_start", "market_time", "market_date", "market_hour", "network_region",
@@ -125,11 +125,8 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LANDING_OR
 
 
 def latest_power(clean: DataFrame) -> DataFrame:
-    """Most recently landed reading per (interval_start, network_region, fueltech).
-
-    Each fuel technology has rows of its own, so power rows are many and go to more partitions than demand rows.
-    """
-    return latest(clean, ["interval_start", "network_region", "fueltech"], per_core=PARTITIONS_PER_CORE).select(*POWER_COLUMNS)
+    """Most recently landed reading per (interval_start, network_region, fueltech)."""
+    return latest(clean, ["interval_start", "network_region", "fueltech"]).select(*POWER_COLUMNS)
 
 
 def latest_demand(clean: DataFrame) -> DataFrame:
@@ -175,7 +172,7 @@ def _latest_from_bronze(bronze: DataFrame, keys: dict, payload: dict, columns: l
     return out.select(*columns)
 
 
-def latest_power_from_bronze(bronze: DataFrame) -> DataFrame:
+def latest_power_from_bronze(bronze: DataFrame, per_core: int = 0) -> DataFrame:
     """Same rows as ``latest_power(clean_power(bronze))``, in one pass."""
     return _latest_from_bronze(
         bronze,
@@ -183,7 +180,7 @@ def latest_power_from_bronze(bronze: DataFrame) -> DataFrame:
          "fueltech": norm_fueltech("fueltech")},
         {"power_mw": F.col("power")},
         POWER_COLUMNS,
-        PARTITIONS_PER_CORE,
+        per_core,
     )
 
 

@@ -21,6 +21,17 @@ def _nonneg(c):
     return F.when(c.isNotNull(), F.greatest(c, F.lit(0.0)))
 
 
+def _steady_sum(c):
+    """Sum of readings that is the same however Spark deals and orders them.
+
+    Multiples of 2^-20 add up without rounding as long as the sum stays below 2^33. What readings have beyond them is
+    added by itself, and is too small for its rounding to show.
+    """
+    usual = F.abs(c) < 2.0**33
+    coarse = F.when(usual, F.rint(c * 2.0**20) / 2.0**20).otherwise(c)
+    return F.sum(coarse) + F.coalesce(F.sum(F.when(usual, c - coarse)), F.lit(0.0))
+
+
 def _power_by_interval(latest_p: DataFrame) -> DataFrame:
     return latest_p.groupBy("interval_start", "network_region").agg(
         F.sum(F.when(F.col("fueltech") == ROOFTOP, F.col("power_mw"))).alias("rooftop_mw"),
@@ -85,7 +96,7 @@ def monthly_energy(latest_p: DataFrame) -> DataFrame:
     """Signed monthly energy (MWh) and hours with a reading, per region and fueltech."""
     m = latest_p.withColumn("month", month_start("market_date"))
     return m.groupBy("network_region", "fueltech", "month").agg(
-        F.sum("power_mw").alias("energy_mwh"), F.count("power_mw").alias("hours")
+        _steady_sum(F.col("power_mw")).alias("energy_mwh"), F.count("power_mw").alias("hours")
     )
 
 

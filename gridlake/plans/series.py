@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.operators import clean, decode, demand, generation, planning, quality
-from gridlake.sources.tables import read_table
+from gridlake.sources.tables import PARTITIONS_PER_CORE, read_table
 
 
 def _power(spark, folder):
@@ -25,9 +25,9 @@ def _responses(spark, folder):
     return read_table(spark, folder, "api_responses")
 
 
-def latest_power_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Most recently landed power reading per key."""
-    return clean.latest_power_from_bronze(_power(spark, folder))
+def latest_power_rows(spark: SparkSession, folder: str, per_core: int = 0) -> DataFrame:
+    """Most recently landed power reading per key, dealt over at least ``per_core`` partitions for each core."""
+    return clean.latest_power_from_bronze(_power(spark, folder), per_core)
 
 
 def latest_demand_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +200,7 @@ def rooftop_share_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_energy(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.monthly_energy(latest_power_rows(spark, folder))
+    return generation.monthly_energy(latest_power_rows(spark, folder, PARTITIONS_PER_CORE))
 
 
 def rooftop_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +208,7 @@ def rooftop_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.series_inventory(latest_power_rows(spark, folder))
+    return generation.series_inventory(latest_power_rows(spark, folder, PARTITIONS_PER_CORE))
 
 
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridlake.operators import clean
+from gridlake.operators import clean, generation
 from gridlake.operators.quality import Expectation
 from gridlake.plans import catalog, places, series, silver
 from tests.compare import normalise
@@ -105,3 +106,13 @@ def test_no_task_holds_many_power_rows_whatever_the_shuffle_partitions(spark, fo
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert len(dealt) == 2 and all(least <= int(n) <= most for n in dealt)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 17])
+def test_monthly_energy_does_not_depend_on_the_order_of_readings(spark, partitions):
+    values = [(i * 7919 % 10007) / 1e4 * 10 ** (i % 5) for i in range(700)]
+    rows = [("NSW1", "wind", v) for v in values] + [("NSW1", "hydro", None), ("NSW1", "coal", math.inf)]
+    readings = spark.createDataFrame(rows, "network_region string, fueltech string, power_mw double")
+    dated = readings.repartition(partitions).withColumn("market_date", F.to_date(F.lit("2015-02-03")))
+    got = {r.fueltech: r.energy_mwh for r in generation.monthly_energy(dated).collect()}
+    assert got == {"wind": math.fsum(values), "hydro": None, "coal": math.inf}
